@@ -41,11 +41,20 @@ def purchase_row_numbers(spark: SparkSession, base: str) -> DataFrame:
     return od.with_row_number(purchases(spark, base), INGEST_ORDER, "row_number")
 
 
+PURCHASE_ROW_NUMBERS_SQL = "select row_number() over (order by ingested_at, purchase_id) as row_number, * from purchases"
+
+
 def sorted_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Stable sort: state ascending, purchase descending, nulls smallest; ties keep ingestion order."""
     return od.sort_rows(purchases(spark, base), [("state", True), ("purchase", False)], INGEST_ORDER, "position")
 
 
+SORTED_PURCHASES_SQL = """
+select row_number() over (order by state asc nulls first, purchase desc nulls last, ingested_at, purchase_id) as position, *
+from purchases
+"""
+
+
 def ingest_head_tail(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The first and last ``n`` rows in ingestion order, each with its position in the table."""
     df = purchases(spark, base).select("purchase_id", "ingested_at", "purchase")

@@ -2,38 +2,6 @@ import pytest
 
 from quarry.plans import purchases as p
 
-from .compare import assert_same
-
-CASES = [
-    ("purchase_row_numbers", "select row_number() over (order by ingested_at, purchase_id) as row_number, * from purchases"),
-    ("sorted_purchases", "select row_number() over (order by state asc nulls first, purchase desc nulls last, ingested_at, purchase_id) as position, * from purchases"),
-    ("ingest_head_tail", p.INGEST_HEAD_TAIL_SQL),
-    ("first_seen_states", p.FIRST_SEEN_STATES_SQL),
-    ("buyer_first_purchase", p.BUYER_FIRST_PURCHASE_SQL),
-    ("largest_purchases", p.LARGEST_PURCHASES_SQL),
-    ("purchase_condition_filter", p.PURCHASE_CONDITION_FILTER_SQL),
-    ("purchase_expression_filter", p.PURCHASE_EXPRESSION_FILTER_SQL),
-    ("complete_purchases", p.COMPLETE_PURCHASES_SQL),
-    ("filled_purchases", p.FILLED_PURCHASES_SQL),
-    ("purchase_size_bands", p.PURCHASE_SIZE_BANDS_SQL),
-    ("purchase_margin_ratio", p.PURCHASE_MARGIN_RATIO_SQL),
-    ("purchase_group_stats", p.PURCHASE_GROUP_STATS_SQL),
-    ("purchase_column_profile", p.PURCHASE_COLUMN_PROFILE_SQL),
-    ("purchase_quantiles", p.PURCHASE_QUANTILES_SQL),
-    ("describe_purchases", p.DESCRIBE_PURCHASES_SQL),
-    ("top_buyers_modes", p.TOP_BUYERS_MODES_SQL),
-    ("channel_shares", p.CHANNEL_SHARES_SQL),
-    ("purchase_state_report", p.PURCHASE_STATE_REPORT_SQL),
-    ("buyer_running_stats", p.BUYER_RUNNING_STATS_SQL),
-    ("daily_state_growth", p.DAILY_STATE_GROWTH_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_duckdb(spark, base, name, sql):
-    assert_same(getattr(p, name)(spark, base), sql, base)
-
-
 def test_expression_filter_unknown_column_raises(spark, base):
     with pytest.raises(Exception):
         p.purchase_expression_filter(spark, base, "no_such_column = 1")

@@ -1,16 +1,5 @@
-import pytest
-
 from quarry.plans import sql_workload as q
 
-from .compare import assert_same
-
-NAMES = sorted(n[:-4].lower() for n in dir(q) if n.endswith("_SQL") and n.startswith("SQL_"))
-
-
-@pytest.mark.parametrize("name", NAMES)
-def test_matches_duckdb(spark, base, name):
-    assert_same(getattr(q, name)(spark, base), getattr(q, name.upper() + "_SQL"), base)
-
 
 def test_statement_batch_reports_shapes_and_errors(spark, base):
     rows = q.sql_statement_batch(spark, base).orderBy("statement_no").collect()
