@@ -64,7 +64,7 @@ def strict_double(c) -> Column:
 
 def strict_long(c) -> Column:
     c = col_of(c)
-    return F.when(c.rlike(INT_PATTERN), F.try_cast(c, "bigint"))
+    return F.when(c.rlike(INT_PATTERN), c.try_cast("bigint"))
 
 
 def bool_word(c, true_words=TRUE_WORDS, false_words=FALSE_WORDS) -> Column:
@@ -89,7 +89,7 @@ def strict_cast(c, to: str, label: str = "value") -> Column:
         )
     else:
         return c.cast("string")
-    return F.when(c.isNull(), F.lit(None).cast(target)).when(ok, F.try_cast(c.cast("string"), target)).otherwise(
+    return F.when(c.isNull(), F.lit(None).cast(target)).when(ok, c.cast("string").try_cast(target)).otherwise(
         F.raise_error(F.concat(F.lit(f"cannot cast {label} to {to}: "), c.cast("string"))).cast(target)
     )
 

@@ -73,7 +73,7 @@ def filter_conditions(df: DataFrame, conditions: Sequence[tuple[str, str, object
         c = F.col(col)
         dtype = df.schema[col].dataType
         if op in ("<", "<=", ">", ">="):
-            c = F.try_cast(c, "double") if isinstance(dtype, T.StringType) else c.cast("double")
+            c = c.try_cast("double") if isinstance(dtype, T.StringType) else c.cast("double")
             lit = F.lit(float(value))
         else:
             lit = F.lit(value)
@@ -89,7 +89,7 @@ def filter_expression(df: DataFrame, predicate: str) -> DataFrame:
     Unknown columns raise an analysis error when the plan is resolved.
     """
     out = df.filter(F.expr(predicate))
-    out.schema  # resolve now so a bad column fails here, not at the first action
+    out.columns  # resolving the plan makes an unknown column fail here, not at the first action
     return out
 
 
