@@ -390,3 +390,21 @@ def combined_purchase_sources(spark: SparkSession, base: str) -> DataFrame:
     )
     p = purchases(spark, base).withColumn("purchase", F.col("purchase").cast("double"))
     return rel.concat_tables(p, up)
+
+
+def purchase_export_merge(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge the export into a table keyed by purchase_id, one ingestion quarter at a time.
+
+    The target defaults to a new folder under the session's checkpoint root. Rerunning with
+    the same ``target`` resumes after the last committed batch and leaves the table unchanged.
+    """
+    from quarry.session import scratch_path
+    from quarry.streaming.merge import merge_batches, read_target
+
+    target = target or scratch_path(spark, "purchase-merge")
+    quarter = F.concat(F.year("ingested_at").cast("string"), F.lit("-Q"), F.quarter("ingested_at").cast("string"))
+    merge_batches(spark, purchases(spark, base), "purchase_id", quarter, target)
+    return read_target(spark, target).select(*PURCHASE_COLUMNS)
+
+
+PURCHASE_EXPORT_MERGE_SQL = "select distinct * from purchases"

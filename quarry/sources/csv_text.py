@@ -51,13 +51,17 @@ def typed_rows(data: DataFrame, headers: DataFrame, columns: Mapping[str, tuple[
     ``string`` or ``bool``. A column missing from a file's header is null. Non-numeric text in
     a ``double`` column, or an unknown word in a ``bool`` column, quarantines the line.
     """
-    j = data.join(headers, "file_id", "left")
+    return typed_fields(data.join(headers, "file_id", "left"), columns)
+
+
+def typed_fields(j: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """As :func:`typed_rows`, for lines that already carry ``fields`` and their file's ``header``."""
     out = [F.col("file_id"), F.col("line_no"), F.col("line")]
     reasons = [F.when(F.col("header").isNull(), F.lit("missing header")),
                F.when(F.size("fields") != F.size("header"), F.lit("wrong field count"))]
     for name, (source, kind) in columns.items():
         idx = F.array_position(F.col("header"), source)
-        raw = cell(F.when(idx > 0, F.element_at(F.col("fields"), idx.cast("int"))))
+        raw = cell(F.when(idx > 0, F.try_element_at(F.col("fields"), idx.cast("int"))))
         if kind == "double":
             val = F.when(raw.rlike(FLOAT_PATTERN), raw.cast("double"))
             reasons.append(F.when(raw.isNotNull() & val.isNull(), F.lit(f"non-numeric {source}")))
