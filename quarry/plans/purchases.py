@@ -328,15 +328,13 @@ from u group by state order by purchase_avg, state nulls first
 # ---------------------------------------------------------------- running statistics
 
 def buyer_running_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Running sum, previous-row change and trailing 3-row mean per buyer in booking order."""
-    df = unique_purchases(spark, base).filter(F.col("buyer").isNotNull())
-    w = Window.partitionBy("buyer").orderBy("booked_at", "purchase_id")
-    return df.select(
-        "purchase_id", "buyer", "booked_at", "purchase",
-        win.running_sum("purchase", w).alias("running_sum"),
-        win.moving_average("purchase", 3, w).alias("moving_avg_3"),
-        win.percent_change("purchase", w).alias("prev_change"),
-    )
+    """Running sum, previous-row change and trailing 3-row mean per buyer in booking order.
+
+    Buyers are skewed (one account may hold a large share of all purchases), so the scan is
+    split across range partitions rather than run as one window per buyer.
+    """
+    df = unique_purchases(spark, base).filter(F.col("buyer").isNotNull()).select("purchase_id", "buyer", "booked_at", "purchase")
+    return win.keyed_running_stats(df, "buyer", ["booked_at", "purchase_id"], "purchase", 3)
 
 
 BUYER_RUNNING_STATS_SQL = """
