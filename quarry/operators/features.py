@@ -72,16 +72,24 @@ def dummies_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
-def terms(text: Column, ngram_max: int = 2) -> Column:
-    """Lower-cased word tokens (two or more word characters) and adjacent-token n-grams."""
-    toks = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+def tokens(text: Column) -> Column:
+    """Lower-cased word tokens: maximal runs of two or more word characters."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+
+
+def ngram_terms(toks: Column, ngram_max: int = 2) -> Column:
+    """Tokens followed by their adjacent-token n-grams joined with one space.
+
+    ``toks`` should be a column reference (materialise the token array first), because a
+    lambda that refers to a computed expression recomputes it for every element.
+    """
     out = toks
     for n in range(2, ngram_max + 1):
-        grams = F.transform(
-            F.sequence(F.lit(1), F.greatest(F.size(toks) - (n - 1), F.lit(0))),
-            lambda i: F.array_join(F.slice(toks, i, n), " "),
-        )
-        out = F.concat(out, F.when(F.size(toks) >= n, grams).otherwise(F.array().cast("array<string>")))
+        shifted = [F.slice(toks, j + 1, F.greatest(F.size(toks) - j, F.lit(0))) for j in range(n)]
+        grams = shifted[0]
+        for j in range(1, n):
+            grams = F.zip_with(grams, shifted[j], lambda a, b: F.concat(a, F.lit(" "), b))
+        out = F.concat(out, F.filter(grams, lambda g: g.isNotNull()))
     return out
 
 
@@ -92,7 +100,8 @@ def tfidf(df: DataFrame, key: str, text: str, max_features: int = 20000, ngram_m
     idf is ``ln((1 + N) / (1 + df)) + 1``, where N counts every row, empty ones included.
     """
     n_docs = df.select(F.count(F.lit(1))).scalar()
-    tf = df.select(key, F.explode(terms(F.col(text), ngram_max)).alias("term")).groupBy(key, "term").agg(
+    toks = df.select(key, tokens(F.col(text)).alias("_toks"))
+    tf = toks.select(key, F.explode(ngram_terms(F.col("_toks"), ngram_max)).alias("term")).groupBy(key, "term").agg(
         F.count(F.lit(1)).alias("tf")
     )
     stats = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
