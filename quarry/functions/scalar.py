@@ -110,3 +110,44 @@ def protected_pow(a: Column, b: Column) -> Column:
     """``a ** b``, or 0 for a negative base with a fractional exponent or ``abs(b) > 100``."""
     bad = ((a < 0) & (b != F.floor(b))) | (F.abs(b) > 100)
     return F.when(bad, F.lit(0.0)).otherwise(F.pow(a, b))
+
+
+def split_symbols(text) -> Column:
+    """Split on ``,`` or ``;``, trim, upper-case and drop empty entries."""
+    parts = F.split(col_of(text), r"[,;]")
+    return F.filter(F.transform(parts, lambda s: F.upper(F.trim(s))), lambda s: F.length(s) > 0)
+
+
+def day_text(ts) -> Column:
+    """A timestamp or date as ``YYYY-MM-DD`` text (time zone already dropped)."""
+    return F.date_format(col_of(ts), "yyyy-MM-dd")
+
+
+def in_date_range(ts, first: str, last: str) -> Column:
+    """Inclusive date range test on the calendar day of ``ts``."""
+    d = F.to_date(col_of(ts))
+    return d.between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+
+
+def to_local_timestamp(text, fmt: str | None = None) -> Column:
+    """Text to a timestamp without time zone."""
+    c = col_of(text)
+    return F.to_timestamp_ntz(c, F.lit(fmt)) if fmt else F.to_timestamp_ntz(c)
+
+
+def try_steps(value, steps) -> Column:
+    """Run fallible steps on a value and keep the first error: ``struct<value, error>``.
+
+    ``steps`` is a list of ``(check, transform, message)``: when ``check(value)`` is false the
+    value becomes null and ``message`` is recorded, and later steps are skipped. Otherwise the
+    value becomes ``transform(value)``. Split the result with ``.value`` and ``.error``, or
+    default it with ``coalesce(result.value, default)``.
+    """
+    v = col_of(value)
+    err = F.lit(None).cast("string")
+    for check, transform, message in steps:
+        ok = err.isNull() & F.coalesce(check(v), F.lit(False))
+        new_err = F.when(err.isNull() & ~ok, F.lit(message)).otherwise(err)
+        v = F.when(ok, transform(v))
+        err = new_err
+    return F.struct(v.alias("value"), err.alias("error"))

@@ -150,3 +150,34 @@ def first_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Dat
     rest = [c for c in df.columns if c not in key and c not in order]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     return df.groupBy(*key).agg(F.min(packed).alias("_first")).select(*key, *[F.col(f"_first.{c}") for c in order + rest]).select(*df.columns)
+
+
+def column_sum(df: DataFrame, column: str) -> DataFrame:
+    """Sum as double; 0 when there are no values; NaN counts as missing."""
+    return df.agg(F.coalesce(F.sum(_clean(df, column)), F.lit(0.0)).alias(f"{column}_sum"))
+
+
+def column_average(df: DataFrame, column: str, skip_nulls: bool = False) -> DataFrame:
+    """Mean that divides by every row (nulls count as 0), or by the non-null rows."""
+    v = _clean(df, column)
+    return df.agg((F.avg(v) if skip_nulls else F.avg(F.coalesce(v, F.lit(0.0)))).alias(f"{column}_avg"))
+
+
+def percentile(df: DataFrame, by: Sequence[str], value: str, p: float) -> DataFrame:
+    """Exact percentile on a 0-100 scale (integer and decimal values alike)."""
+    if not 0 <= p <= 100:
+        raise ValueError(f"percentile {p} outside [0, 100]")
+    return exact_quantiles(df, by, value, [p / 100.0], [f"p{p:g}"])
+
+
+def unique_in_order(df: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
+    """Distinct values in first-seen order (null kept once), with the first position."""
+    from quarry.operators.ordering import ranked
+
+    numbered = ranked(df.select(column, *order), order, "_rn")
+    return numbered.groupBy(column).agg(F.min("_rn").alias("first_position")).orderBy("first_position")
+
+
+def compound_return(df: DataFrame, by: Sequence[str], ret: str) -> DataFrame:
+    """``product(1 + r) - 1`` per group."""
+    return df.groupBy(*by).agg((F.product(F.lit(1.0) + F.col(ret)) - 1).alias("compound_return"))

@@ -178,3 +178,30 @@ def update_column(df: DataFrame, column: str, fn: Callable[[Column], Column]) ->
     if column not in df.columns:
         raise ValueError(f"column {column!r} not found")
     return df.withColumn(column, fn(F.col(column)))
+
+
+def attach_by_position(left: DataFrame, right: DataFrame, left_order, right_order, name: str, value: str) -> DataFrame:
+    """Add ``right[value]`` to ``left`` as ``name``, matching rows by position in each order.
+
+    Both sides are numbered with a dense row number and joined on it. Different row counts
+    raise an error.
+    """
+    from quarry.operators.ordering import ranked
+
+    ln = ranked(left, left_order, "_pos")
+    rn = ranked(right.select(*[c for c in right.columns]), right_order, "_pos").select("_pos", F.col(value).alias(name))
+    nl, nr = ln.count(), rn.count()
+    if nl != nr:
+        raise ValueError(f"length mismatch: {nl} rows against {nr}")
+    return ln.join(rn, "_pos").drop("_pos")
+
+
+def row_function(fn, columns: Sequence[str], return_type: str) -> Column:
+    """A whole-row Python function as a value, applied on Arrow batches of the named columns."""
+    import pandas as pd
+
+    @F.pandas_udf(return_type)
+    def apply(rows: pd.DataFrame) -> pd.Series:
+        return rows.apply(lambda r: fn(r.to_dict()), axis=1)
+
+    return apply(F.struct(*[F.col(c) for c in columns]))

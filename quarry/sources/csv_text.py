@@ -108,3 +108,33 @@ def infer_types(data: DataFrame, headers: DataFrame) -> DataFrame:
     )
     return j.select("file_id", "column_name", t.alias("inferred_type"), nn.cast("bigint").alias("n_values"),
                     F.col("null").cast("bigint").alias("n_nulls"))
+
+
+def infer_and_cast(df: DataFrame) -> DataFrame:
+    """Type every text column as int, float, bool or string from all its cells.
+
+    The null tokens are null. A column is int when every value is an integer (or all are
+    null), float when all are numbers, bool when all are boolean words, else string. One
+    aggregate decides every column, then one select casts them.
+    """
+    kinds = []
+    for c in df.columns:
+        v = cell(F.col(c))
+        kinds += [
+            F.bool_and(v.isNull() | v.rlike(INT_PATTERN)).alias(f"{c}__int"),
+            F.bool_and(v.isNull() | v.rlike(FLOAT_PATTERN)).alias(f"{c}__float"),
+            F.bool_and(v.isNull() | v.isin(INFER_BOOL)).alias(f"{c}__bool"),
+        ]
+    flags = df.agg(*kinds).first()
+    out = []
+    for c in df.columns:
+        v = cell(F.col(c))
+        if flags[f"{c}__int"] in (True, None):
+            out.append(v.try_cast("bigint").alias(c))
+        elif flags[f"{c}__float"]:
+            out.append(v.try_cast("double").alias(c))
+        elif flags[f"{c}__bool"]:
+            out.append(F.when(v.isin(INFER_BOOL[:5]), True).when(v.isin(INFER_BOOL[5:]), False).alias(c))
+        else:
+            out.append(v.alias(c))
+    return df.select(*out)
