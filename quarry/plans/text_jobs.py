@@ -22,6 +22,20 @@ def expand_page_urls(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
     return tx.expand_page_urls(seeds, "url", n)
 
 
+EXPAND_PAGE_URLS_SQL = r"""
+with s as (select distinct url as seed_url, case when contains(url, '://') then url else 'https://' || url end as u
+           from review_pages where page = 1),
+p as (select seed_url, u, unnest(range(1, 6)) as page from s),
+b as (select *, case
+    when regexp_matches(u, 'page=[0-9]+') then regexp_replace(u, 'page=[0-9]+', 'page=' || page)
+    when regexp_matches(u, 'start=[0-9]+') then regexp_replace(u, 'start=[0-9]+', 'start=' || (10 * page))
+    when regexp_matches(u, '/page/[0-9]+/') then regexp_replace(u, '/page/[0-9]+/', '/page/' || page || '/')
+    when regexp_matches(u, '-or[0-9]+-') then regexp_replace(u, '-or[0-9]+-', '-or' || (10 * (page - 1)) || '-')
+  end as page_url from p)
+select seed_url, page::int as page, coalesce(page_url, u) as page_url from b where page_url is not null or page = 1
+"""
+
+
 def extract_reviews(spark: SparkSession, base: str) -> DataFrame:
     return tx.extract_reviews(_pages(spark, base))
 
