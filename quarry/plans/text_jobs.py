@@ -48,7 +48,7 @@ def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Score each review 1-5 from its last 512 characters; empty text scores 3 with an error.
 
     The default scorer is a small lexicon; ``quarry.operators.text.lexicon_scores`` shows the
-    contract that a trained model must meet.
+    interface (score, class probabilities, error) that a trained model must provide.
     """
     r = _reviews(spark, base)
     score, probs, error = tx.lexicon_scores(F.col("review"))
