@@ -353,3 +353,28 @@ def portfolio_strategy_backtest(spark: SparkSession, base: str, out_dir: str | N
             out_dir,
         )
     return out
+
+
+def asset_rolling_volatility(spark: SparkSession, base: str, days: int = 21) -> DataFrame:
+    """Annualised sample volatility of each asset's daily returns over a trailing window.
+
+    Null until the asset has ``days`` returns. The window per asset runs over trading days,
+    so it is bounded by the calendar.
+    """
+    r = asset_returns(spark, base)
+    w = Window.partitionBy("asset").orderBy("trade_date")
+    frame = w.rowsBetween(-(days - 1), 0)
+    return r.select(
+        "asset", "trade_date", "ret",
+        F.when(F.row_number().over(w) >= days, F.stddev_samp("ret").over(frame) * math.sqrt(pf.YEAR)).alias("volatility"),
+    )
+
+
+ASSET_ROLLING_VOLATILITY_SQL = f"""
+with r as ({ASSET_RETURNS_SQL})
+select asset, trade_date, ret,
+  case when row_number() over (partition by asset order by trade_date) >= 21 then
+    stddev_samp(ret) over (partition by asset order by trade_date rows between 20 preceding and current row) * sqrt(252) end
+    as volatility
+from r
+"""

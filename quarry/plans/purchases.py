@@ -406,3 +406,53 @@ def purchase_export_merge(spark: SparkSession, base: str, target: str | None = N
 
 
 PURCHASE_EXPORT_MERGE_SQL = "select distinct * from purchases"
+
+
+# ---------------------------------------------------------------- data-quality reports
+
+def clean_state_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Purchase totals per state after folding case and outer spaces, with the spellings seen.
+
+    The state column has variants such as ``ohio`` and ``Ohio ``. The clean key is the
+    trimmed, lower-cased text. Copies of a purchase count once, and null states are left out.
+    """
+    df = unique_purchases(spark, base).filter(F.col("state").isNotNull())
+    key = F.lower(F.trim(F.col("state")))
+    return df.groupBy(key.alias("state_key")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.coalesce(F.sum(F.col("purchase").cast("double")), F.lit(0.0)).alias("purchase_total"),
+        F.countDistinct("state").alias("n_spellings"),
+        F.array_sort(F.collect_set("state")).alias("spellings"),
+    )
+
+
+CLEAN_STATE_TOTALS_SQL = """
+with u as (select distinct purchase_id, state, purchase from purchases where state is not null)
+select lower(trim(state)) as state_key, count(*) as n_purchases, coalesce(sum(purchase)::double, 0.0) as purchase_total,
+       count(distinct state) as n_spellings, list_sort(list(distinct state)) as spellings
+from u group by 1
+"""
+
+
+def late_ingestion_report(spark: SparkSession, base: str, late_days: int = 7) -> DataFrame:
+    """Per channel and booking month: purchases, those ingested more than ``late_days`` days
+    after booking, their share, and the longest delay in days."""
+    df = unique_purchases(spark, base)
+    delay = (F.unix_micros(F.col("ingested_at").cast("timestamp")) - F.unix_micros(F.col("booked_at").cast("timestamp"))) / 86400e6
+    month = F.date_trunc("month", F.col("booked_at")).cast("date")
+    return df.groupBy("channel", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_purchases"),
+        F.count_if(delay > late_days).alias("n_late"),
+        (F.lit(100.0) * F.count_if(delay > late_days) / F.count(F.lit(1))).alias("late_pct"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
+LATE_INGESTION_REPORT_SQL = """
+with u as (select distinct purchase_id, channel, booked_at, ingested_at from purchases),
+d as (select channel, date_trunc('month', booked_at)::date as month,
+             (epoch_us(ingested_at) - epoch_us(booked_at)) / 86400e6 as delay from u)
+select channel, month, count(*) as n_purchases, count_if(delay > 7) as n_late,
+       100.0 * count_if(delay > 7) / count(*) as late_pct, max(delay) as max_delay_days
+from d group by channel, month
+"""

@@ -92,3 +92,35 @@ from per p join items i using (statement)
 left join rows r on r.statement = p.statement and r.company = p.company and r.item = i.item and r.period = p.used_period
 left join bases b on b.statement = p.statement and b.company = p.company
 """
+
+
+def statement_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Change of every statement line from the company's previous reported period.
+
+    One row per company, statement, item and period: the previous period's value, the change,
+    and the change relative to the absolute previous value (null when that is 0 or missing).
+    A line has at most a handful of periods, so the window per line is small.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = _lines(spark, base).dropDuplicates(["company", "statement", "item", "period"])
+    w = Window.partitionBy("company", "statement", "item").orderBy("period")
+    prev = F.lag("value").over(w)
+    prev_period = F.lag("period").over(w)
+    out = rows.select("company", "statement", "item", "period", "value", prev_period.alias("previous_period"),
+                      prev.alias("previous_value"))
+    return out.select(
+        "*", (F.col("value") - F.col("previous_value")).alias("change"),
+        F.try_divide(F.col("value") - F.col("previous_value"), F.abs(F.col("previous_value"))).alias("change_pct"),
+    )
+
+
+STATEMENT_YOY_GROWTH_SQL = """
+with r as (select distinct company, statement, item, period, value from statement_lines),
+l as (select *, lag(period) over w as previous_period, lag(value) over w as previous_value from r
+      window w as (partition by company, statement, item order by period))
+select *, value - previous_value as change,
+       case when previous_value <> 0 then (value - previous_value) / abs(previous_value) end as change_pct
+from l
+"""

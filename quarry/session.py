@@ -47,3 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for an intermediate table."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable(df):
+    """Checkpoint ``df`` into the shared checkpoint folder (eager), cutting its lineage.
+
+    The folder comes from the session (see :func:`checkpoint_root`), so a lost executor
+    re-reads the saved partitions instead of recomputing them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
