@@ -62,7 +62,9 @@ def columns_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
 def filter_conditions(df: DataFrame, conditions: Sequence[tuple[str, str, object]]) -> DataFrame:
     """Keep rows meeting every ``(column, op, value)``; a null or NaN never matches.
 
-    Ordering operators compare numerically: a string column is read as double first.
+    Ordering operators compare numerically: a string column is read as double first. The
+    predicates stay plain comparisons (a null result already drops the row), so those on
+    stored numeric and text columns reach the Parquet scan as pushed filters.
     """
     preds = []
     for col, op, value in conditions:
@@ -72,14 +74,14 @@ def filter_conditions(df: DataFrame, conditions: Sequence[tuple[str, str, object
             raise ValueError(f"unknown operator {op!r}")
         c = F.col(col)
         dtype = df.schema[col].dataType
-        if op in ("<", "<=", ">", ">="):
-            c = c.try_cast("double") if isinstance(dtype, T.StringType) else c.cast("double")
-            lit = F.lit(float(value))
-        else:
-            lit = F.lit(value)
-        if isinstance(dtype, (T.FloatType, T.DoubleType)) or op in ("<", "<=", ">", ">="):
-            c = nan_to_null(c)
-        preds.append(F.coalesce(_OPS[op](c, lit), F.lit(False)))
+        ordering = op in ("<", "<=", ">", ">=")
+        if ordering and isinstance(dtype, T.StringType):
+            c = c.try_cast("double")
+        lit = F.lit(float(value)) if ordering and not isinstance(dtype, NUMERIC) else F.lit(value)
+        pred = _OPS[op](c, lit)
+        if isinstance(dtype, (T.FloatType, T.DoubleType)) or (ordering and isinstance(dtype, T.StringType)):
+            pred = pred & ~F.isnan(c)
+        preds.append(pred)
     return df.filter(reduce(and_, preds)) if preds else df
 
 

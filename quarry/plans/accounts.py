@@ -93,9 +93,15 @@ from o full outer join shop_users u on o.user_id is not distinct from u.user_id
 """
 
 
+def _validated(spark, base) -> DataFrame:
+    """Validated orders, one per order_id. Validation runs per row before the deduplication
+    (copies are identical), so the shuffle carries the totals, not the item arrays."""
+    return qc.validate_orders(load(spark, base, "web_orders")).dropDuplicates(["order_id"])
+
+
 def order_validation_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Each distinct order's total or error; optionally writes valid, failed and metrics tables."""
-    validated = qc.validate_orders(unique_orders(spark, base))
+    validated = _validated(spark, base)
     result = validated.drop("_raw_user")
     if out_dir:
         metrics = qc.user_order_metrics(validated, users(spark, base))
@@ -125,7 +131,7 @@ from t
 
 
 def user_order_metrics(spark: SparkSession, base: str) -> DataFrame:
-    validated = qc.validate_orders(unique_orders(spark, base))
+    validated = _validated(spark, base)
     return qc.user_order_metrics(validated, users(spark, base))
 
 

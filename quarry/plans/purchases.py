@@ -29,9 +29,16 @@ def purchases(spark: SparkSession, base: str) -> DataFrame:
     return load(spark, base, "purchases")
 
 
-def unique_purchases(spark: SparkSession, base: str) -> DataFrame:
-    """One row per purchase_id (copies are identical, so any copy will do)."""
-    return purchases(spark, base).dropDuplicates(["purchase_id"])
+def unique_purchases(spark: SparkSession, base: str, where=None) -> DataFrame:
+    """One row per purchase_id (copies are identical, so any copy will do).
+
+    ``where`` is applied before the deduplication: copies are identical, so the result is the
+    same, and the filter reaches the Parquet scan instead of running after a shuffle.
+    """
+    df = purchases(spark, base)
+    if where is not None:
+        df = df.filter(where)
+    return df.dropDuplicates(["purchase_id"])
 
 
 # ---------------------------------------------------------------- row numbers and order
@@ -236,7 +243,7 @@ PURCHASE_COLUMN_PROFILE_SQL = "\nunion all\n".join(
 
 
 def purchase_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    df = unique_purchases(spark, base)
+    df = unique_purchases(spark, base, F.col("purchase").isNotNull())
     q = od.exact_quantiles(df, ["state"], "purchase", [0.25, 0.5, 0.75, 0.99], ["p25", "p50", "p75", "p99"])
     return q.select("state", "p25", "p50", "p75", "p99")
 
@@ -251,7 +258,7 @@ from u group by state
 
 def approx_purchase_quantiles(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Sketch-based median and 99th percentile per state; rank error at most ``1/accuracy``."""
-    df = unique_purchases(spark, base).filter(F.col("purchase").isNotNull())
+    df = unique_purchases(spark, base, F.col("purchase").isNotNull())
     return df.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.percentile_approx("purchase", [0.5, 0.99], accuracy).alias("_q"),
@@ -278,7 +285,7 @@ select statistic, cast(purchase as double) as purchase, cast(revenue as double)
 
 
 def top_buyers_modes(spark: SparkSession, base: str) -> DataFrame:
-    df = unique_purchases(spark, base).filter(F.col("buyer").isNotNull())
+    df = unique_purchases(spark, base, F.col("buyer").isNotNull())
     return agg.modes(df, ["state"], "buyer", "n_purchases")
 
 
@@ -304,7 +311,7 @@ from u group by channel order by channel
 
 def purchase_state_report(spark: SparkSession, base: str, min_purchase: int = 100000) -> DataFrame:
     """Purchases above ``min_purchase`` summarised per state (as stored), ordered by mean."""
-    df = unique_purchases(spark, base).filter(F.col("purchase") > min_purchase)
+    df = unique_purchases(spark, base, F.col("purchase") > min_purchase)
     v = F.col("purchase").cast("double")
     out = df.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -333,7 +340,7 @@ def buyer_running_stats(spark: SparkSession, base: str) -> DataFrame:
     Buyers are skewed (one account may hold a large share of all purchases), so the scan is
     split across range partitions rather than run as one window per buyer.
     """
-    df = unique_purchases(spark, base).filter(F.col("buyer").isNotNull()).select("purchase_id", "buyer", "booked_at", "purchase")
+    df = unique_purchases(spark, base, F.col("buyer").isNotNull()).select("purchase_id", "buyer", "booked_at", "purchase")
     return win.keyed_running_stats(df, "buyer", ["booked_at", "purchase_id"], "purchase", 3)
 
 
@@ -354,7 +361,7 @@ from w
 
 
 def daily_state_growth(spark: SparkSession, base: str) -> DataFrame:
-    df = unique_purchases(spark, base).filter(F.col("state").isNotNull() & F.col("purchase").isNotNull())
+    df = unique_purchases(spark, base, F.col("state").isNotNull() & F.col("purchase").isNotNull())
     daily = df.groupBy("state", F.to_date("booked_at").alias("day")).agg(
         F.sum(F.col("purchase").cast("double")).alias("day_total")
     )
@@ -416,7 +423,7 @@ def clean_state_totals(spark: SparkSession, base: str) -> DataFrame:
     The state column has variants such as ``ohio`` and ``Ohio ``. The clean key is the
     trimmed, lower-cased text. Copies of a purchase count once, and null states are left out.
     """
-    df = unique_purchases(spark, base).filter(F.col("state").isNotNull())
+    df = unique_purchases(spark, base, F.col("state").isNotNull())
     key = F.lower(F.trim(F.col("state")))
     return df.groupBy(key.alias("state_key")).agg(
         F.count(F.lit(1)).alias("n_purchases"),
