@@ -71,3 +71,47 @@ def test_quarantine_and_rows_partition_the_data_lines(spark, base, tmp_path):
     n_data = duckdb.connect().execute(f"select count(*) from '{base}/upload_lines.parquet' where line_no > 1").fetchone()[0]
     assert good.count() + bad.count() == n_data
     assert bad.filter("reason is null").count() == 0
+
+
+INT = re.compile(r"^[+-]?[0-9]+$")
+BOOLS = {"t", "T", "true", "True", "TRUE", "f", "F", "false", "False", "FALSE"}
+
+
+def brute_types(base):
+    rows = duckdb.connect().execute(f"select file_id, line_no, line from '{base}/upload_lines.parquet'").fetchall()
+    headers = {f: split(l) for f, n, l in rows if n == 1}
+    cells = {f: [[] for _ in h] for f, h in headers.items()}
+    for f, n, l in rows:
+        if n == 1 or f not in headers:
+            continue
+        flds = split(l)
+        if len(flds) != len(headers[f]):
+            continue
+        for i, v in enumerate(flds):
+            cells[f][i].append(None if v in NULLS else v)
+    out = {}
+    for f, h in headers.items():
+        for i, name in enumerate(h):
+            vals = cells[f][i]
+            nn = [v for v in vals if v is not None]
+            kinds = ["int" if INT.match(v) else "float" if NUM.match(v) else "bool" if v in BOOLS else "string" for v in nn]
+            if not nn:
+                t = "int" if vals else "string"
+            elif all(k == "int" for k in kinds):
+                t = "int"
+            elif all(k in ("int", "float") for k in kinds):
+                t = "float"
+            elif all(k == "bool" for k in kinds):
+                t = "bool"
+            else:
+                t = "string"
+            out[(f, name)] = (t, len(nn), len(vals) - len(nn))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inferred_types_match_brute_force(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {(r.file_id, r.column_name): (r.inferred_type, r.n_values, r.n_nulls)
+           for r in uploads.infer_upload_types(spark, base).collect()}
+    assert got == brute_types(base)
