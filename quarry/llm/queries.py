@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import byte_pairs, decontamination, languages, line_duplicates, near_duplicates as near
+from quarry.llm import byte_pairs, decontamination, language_model, languages, line_duplicates, near_duplicates as near, nearest, personal_data as personal
 from quarry.tables import load
 
 TOKEN_LIMIT = 512
@@ -56,3 +56,22 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return byte_pairs.encoding_digests(load(spark, base_dir, "documents"), byte_tokenizer())
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language-model score of every document; a tenth of the ids is held out from training."""
+    return language_model.score_texts(load(spark, base_dir, "documents"), languages.id_fold("doc_id", 10) == 0)
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it is."""
+    docs = load(spark, base_dir, "documents")
+    found = personal.personal_data(docs, personal.fit_tagger(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("patterns", lambda s: s["kind"] == F.lit(kind))).cast("bigint").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("patterns"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest.nearest_neighbours(load(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
