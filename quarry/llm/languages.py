@@ -58,11 +58,15 @@ def codewords(n: int) -> np.ndarray:
 
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigram counts per language, one row for each of a task's languages."""
+    counts: dict[str, np.ndarray] = {}
     for batch in batches:
         for row, end, data, offsets in text_slices(batch.column(1)):
             buckets, first = _trigrams(data, offsets)
-            counts = [np.bincount(buckets[a:b], minlength=BUCKETS).astype(np.int32).tobytes() for a, b in zip(first, np.maximum(first[1:] - 2, first[:-1]))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), pa.array(counts, pa.binary())], ["lang", "counts"])
+            for lang, a, b in zip(batch.column(0)[row:end].to_pylist(), first.tolist(), first[1:].tolist()):
+                own = np.bincount(buckets[a:max(b - 2, a)], minlength=BUCKETS)
+                counts[lang] = counts[lang] + own if lang in counts else own
+    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array([c.tobytes() for c in counts.values()], pa.binary())], ["lang", "counts"])
 
 
 class LanguageCodes:
@@ -99,7 +103,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
     counts: dict[str, np.ndarray] = {}
     sample = labelled.filter(chosen).select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
     for row in sample.mapInArrow(_count_trigrams, "lang string, counts binary").toLocalIterator():
-        counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int32).astype(np.int64)
+        counts[row["lang"]] = counts.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
     return LanguageCodes(counts)
 
 
