@@ -39,7 +39,7 @@ def null_token(c) -> Column:
 def safe_divide(x, y) -> Column:
     """``x / y`` as double, 0 when ``y`` is 0, null when either side is null."""
     x, y = col_of(x), col_of(y)
-    return F.when(y == 0, F.lit(0.0)).otherwise(F.try_divide(x.cast("double"), y.cast("double")))
+    return F.when(x.isNotNull() & (y == 0), F.lit(0.0)).otherwise(F.try_divide(x.cast("double"), y.cast("double")))
 
 
 def ratio_or_null(x, y) -> Column:
@@ -77,7 +77,8 @@ def strict_cast(c, to: str, label: str = "value") -> Column:
     """Cast that fails the query on a value that does not convert exactly (null stays null)."""
     c = col_of(c)
     if to in ("int", "bigint", "long"):
-        ok = c.cast("string").rlike(INT_PATTERN) | (c.cast("double") == F.floor(c.cast("double")))
+        number = c.cast("string").try_cast("double")
+        ok = c.cast("string").rlike(INT_PATTERN) | F.coalesce(number == F.floor(number), F.lit(False))
         target = "bigint"
     elif to in ("double", "float"):
         ok = c.cast("string").rlike(FLOAT_PATTERN)
@@ -89,7 +90,8 @@ def strict_cast(c, to: str, label: str = "value") -> Column:
         )
     else:
         return c.cast("string")
-    return F.when(c.isNull(), F.lit(None).cast(target)).when(ok, c.cast("string").try_cast(target)).otherwise(
+    value = F.coalesce(c.cast("string").try_cast(target), c.cast("string").try_cast("double").try_cast(target))
+    return F.when(c.isNull(), F.lit(None).cast(target)).when(ok & value.isNotNull(), value).otherwise(
         F.raise_error(F.concat(F.lit(f"cannot cast {label} to {to}: "), c.cast("string"))).cast(target)
     )
 

@@ -75,19 +75,27 @@ _GRAM_SCHEMA = "asset_i string, asset_j string, s double"
 
 
 def _gram(pdfs):
+    """Sum of ``x x'`` over the dates of a task, which arrive in order. The rows of a batch's last date
+    wait for the next batch, so a date that two batches share still counts as one."""
+    total, rest = None, None
+
+    def add(rows: pd.DataFrame):
+        wide = rows.pivot_table(index="trade_date", columns="asset", values="x", aggfunc="sum").fillna(0.0)
+        gram = wide.T @ wide
+        return gram if total is None else total.add(gram, fill_value=0.0)
+
     for pdf in pdfs:
         if pdf.empty:
             continue
-        wide = pdf.pivot_table(index="trade_date", columns="asset", values="x", aggfunc="sum").fillna(0.0)
-        m = wide.to_numpy()
-        g = m.T @ m
-        names = list(wide.columns)
-        ii, jj = np.meshgrid(np.arange(len(names)), np.arange(len(names)), indexing="ij")
-        yield pd.DataFrame({
-            "asset_i": np.asarray(names, dtype=object)[ii.ravel()],
-            "asset_j": np.asarray(names, dtype=object)[jj.ravel()],
-            "s": g.ravel(),
-        })
+        rows = pdf if rest is None else pd.concat([rest, pdf])
+        last = rows["trade_date"] == rows["trade_date"].iloc[-1]
+        rest = rows[last]
+        if not last.all():
+            total = add(rows[~last])
+    if rest is not None:
+        total = add(rest).fillna(0.0)
+        names = total.index.to_numpy(dtype=object)
+        yield pd.DataFrame({"asset_i": np.repeat(names, len(names)), "asset_j": np.tile(names, len(names)), "s": total[names].to_numpy().ravel()})
 
 
 def moments(rows: DataFrame, value: str = "ret", annualise: int = YEAR) -> DataFrame:
@@ -100,7 +108,7 @@ def moments(rows: DataFrame, value: str = "ret", annualise: int = YEAR) -> DataF
     means = rows.groupBy("asset").agg(F.avg(value).alias("mu"))
     n = rows.select(F.countDistinct("trade_date")).scalar()
     centred = rows.join(means, "asset").select("trade_date", "asset", (F.col(value) - F.col("mu")).alias("x"))
-    parts = centred.repartition("trade_date").mapInPandas(_gram, _GRAM_SCHEMA)
+    parts = centred.repartition("trade_date").sortWithinPartitions("trade_date").mapInPandas(_gram, _GRAM_SCHEMA)
     cov = parts.groupBy("asset_i", "asset_j").agg(F.sum("s").alias("s"))
     out = cov.join(means.withColumnRenamed("asset", "asset_i"), "asset_i")
     return out.select(

@@ -229,7 +229,7 @@ select distinct o_orderkey from orders join lineitem on o_orderkey = l_orderkey
 
 
 def sql_not_exists(spark: SparkSession, base: str) -> DataFrame:
-    n, c = _t(spark, base, "nation"), _t(spark, base, "customer")
+    n, c = _t(spark, base, "nation"), _t(spark, base, "customer").select("c_nationkey").distinct()
     return n.join(c, n.n_nationkey == c.c_nationkey, "left_anti").select("n_nationkey", "n_name")
 
 
@@ -239,7 +239,7 @@ select n_nationkey, n_name from nation where not exists (select 1 from customer
 
 
 def sql_unused_items(spark: SparkSession, base: str) -> DataFrame:
-    p, li = _t(spark, base, "part"), _t(spark, base, "lineitem")
+    p, li = _t(spark, base, "part"), _t(spark, base, "lineitem").select("l_partkey").distinct()
     return p.join(li, p.p_partkey == li.l_partkey, "left_anti").select("p_partkey", "p_retailprice")
 
 

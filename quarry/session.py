@@ -29,12 +29,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarr
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset (a bare local
-    session) a fresh folder under the system temp dir is chosen and recorded, so
-    every later call in the session agrees.
+    Reads ``spark.checkpoint.dir`` from the session. A local session without it gets a fresh
+    folder under the system temp dir, which is recorded, so every later call agrees. On a
+    cluster such a folder would not be shared, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="quarry-ckpt-")

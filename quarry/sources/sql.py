@@ -25,7 +25,7 @@ def run_statements(spark: SparkSession, tables: Mapping[str, DataFrame], stateme
             rows.append((i, stmt, res.count(), len(res.columns), ",".join(res.columns), None))
         except Exception as exc:  # an analysis or runtime error is reported, not raised
             msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-            rows.append((i, stmt, None, None, None, msg[:500]))
+            rows.append((i, stmt, None, None, None, msg))
     return spark.createDataFrame(
         rows, "statement_no int, statement string, n_rows bigint, n_columns int, columns string, error string"
     )
