@@ -47,64 +47,70 @@ class _Block:
         self.pairs = mix(self.words[self.before] * _A + self.words[self.word] * _B)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    return np.ascontiguousarray(values).tobytes()
+def _homes(keys: np.ndarray, shards: int) -> list[np.ndarray]:
+    """Places of the n-grams that each shard adds up, always in the same order."""
+    home = (mix(keys) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+    by_home = np.argsort(home, kind="stable")
+    return np.split(by_home, np.searchsorted(home[by_home], np.arange(1, shards)))
+
+
+def _table(rows: list[tuple], **types: pa.DataType) -> pa.Table:
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * len(types), types.values())], names=list(types))
 
 
 def _send(shards: int):
-    """What each block has: packed keys and counts, by the shard that adds them up."""
+    """What each block has: keys and counts by the shard that adds them up. Six bytes tell the n-grams
+    of one shard apart, however large the corpus, as the number of shards grows with it."""
     def run(table: pa.Table) -> pa.Table:
         block = _Block(table["text"], table["training"].to_numpy())
         rows = []
         for order, keys, counts in ((1, block.words, block.counts), (2, block.pairs, block.pair_counts)):
-            home = (mix(keys) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
-            by_home = np.argsort(home, kind="stable")
-            bounds = np.searchsorted(home[by_home], np.arange(shards + 1))
-            rows += [(order, s, table["block"][0].as_py(), _pack(keys[by_home[a:b]]), _pack(counts[by_home[a:b]].astype("<u4")))
-                     for s, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                        names=["order", "shard", "block", "keys", "counts"])
+            for shard, own in enumerate(_homes(keys, shards)):
+                if len(own):
+                    sent = keys[own]
+                    rows.append((order, shard, table["block"][0].as_py(), sent.astype("<u4").tobytes(),
+                                 (sent >> np.uint64(32)).astype("<u2").tobytes(), counts[own].astype("<u4").tobytes()))
+        return _table(rows, order=pa.int32(), shard=pa.int32(), block=pa.int64(), low=pa.binary(), high=pa.binary(), counts=pa.binary())
     return run
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Total counts of a shard's n-grams, returned to the blocks whose own counts fall short of them;
-    block -1 gets the number of tokens, of distinct ones, and of those seen once and twice."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = [np.frombuffer(c, "<u4") for c in table["counts"].to_pylist()]
-    distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+    """Total counts of a shard's n-grams, returned to each block where its own fall short of them: one
+    bit per n-gram that it sent, and the totals of those marked. Block -1 gets the number of tokens,
+    of distinct ones, and of those seen once and twice."""
+    numbers = lambda column, kind: [np.frombuffer(part, kind) for part in table[column].to_pylist()]
+    counts = numbers("counts", "<u4")
+    keys = np.concatenate(numbers("low", "<u4")).astype(np.uint64) | np.concatenate(numbers("high", "<u2")).astype(np.uint64) << np.uint64(32)
+    _, at = np.unique(keys, return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-    order = table["order"][0].as_py()
+    order, shard = table["order"][0].as_py(), table["shard"][0].as_py()
     rows, start = [], 0
-    for block, key, count in zip(table["block"].to_pylist(), keys, counts):
-        total = totals[at[start:start + len(key)]]
-        start += len(key)
-        if (more := total > count).any():
-            rows.append((order, block, _pack(key[more]), _pack(total[more])))
+    for block, count in zip(table["block"].to_pylist(), counts):
+        total = totals[at[start:start + len(count)]]
+        start += len(count)
+        more = total > count
+        if more.any():
+            rows.append((order, shard, block, np.packbits(more).tobytes(), total[more].tobytes()))
     if order == 1:
-        rows.append((order, -1, b"", _pack(np.array([totals.sum(), *(np.count_nonzero(c) for c in (totals, totals == 1, totals == 2))]))))
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
-                    names=["order", "block", "keys", "counts"])
+        rows.append((order, shard, -1, b"", np.array([totals.sum(), *(np.count_nonzero(c) for c in (totals, totals == 1, totals == 2))]).tobytes()))
+    return _table(rows, order=pa.int32(), shard=pa.int32(), block=pa.int64(), more=pa.binary(), totals=pa.binary())
 
 
-def _update(own: np.ndarray, counts: np.ndarray, replies: pa.Table, order: int) -> np.ndarray:
+def _update(keys: np.ndarray, counts: np.ndarray, replies: pa.Table, order: int, shards: int) -> np.ndarray:
     """Total counts of a block's n-grams: those returned to it, and its own where nothing was."""
-    counts = counts.copy()
-    returned = [(k, t) for o, k, t in zip(*(replies[c].to_pylist() for c in ("order", "keys", "counts"))) if o == order]
-    if returned:
-        keys, totals = (np.frombuffer(b"".join(parts), kind) for parts, kind in zip(zip(*returned), (np.uint64, np.int64)))
-        by_key = np.argsort(keys)
-        keys, totals = keys[by_key], totals[by_key]
-        at = np.minimum(np.searchsorted(keys, own), len(keys) - 1)
-        counts = np.where(keys[at] == own, totals[at], counts)
+    counts, homes = counts.copy(), _homes(keys, shards)
+    for o, shard, more, totals in zip(*(replies[c].to_pylist() for c in ("order", "shard", "more", "totals"))):
+        if o == order:
+            own = homes[shard]
+            counts[own[np.unpackbits(np.frombuffer(more, np.uint8), count=len(own)).astype(bool)]] = np.frombuffer(totals, np.int64)
     return counts
 
 
-def _score(n: int, distinct: int, once: int, twice: int):
+def _score(shards: int, n: int, distinct: int, once: int, twice: int):
     def run(table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table["text"], table["training"].to_numpy())
-        counts = _update(block.words, block.counts, replies, 1)
-        pairs = _update(block.pairs, block.pair_counts, replies, 2)
+        counts = _update(block.words, block.counts, replies, 1, shards)
+        pairs = _update(block.pairs, block.pair_counts, replies, 2, shards)
         # words: an absolute discount, whose mass goes to all unseen words together
         discount = once / (once + 2 * twice) if once and twice else 0.5
         unseen = discount * distinct / n if n else 1.0
@@ -140,11 +146,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     shards = max(1, math.ceil(blocks / 3))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("bigint"))
-    sent = dealt.groupBy("block").applyInArrow(_send(shards), "order int, shard int, block bigint, keys binary, counts binary")
-    replies = reliable(sent.groupBy("order", "shard").applyInArrow(_add_up, "order int, block bigint, keys binary, counts binary"))
+    sent = dealt.groupBy("block").applyInArrow(_send(shards), "order int, shard int, block bigint, low binary, high binary, counts binary")
+    replies = reliable(sent.groupBy("order", "shard").applyInArrow(_add_up, "order int, shard int, block bigint, more binary, totals binary"))
     totals = np.zeros(4, np.int64)
-    for row in replies.filter("block = -1").select("counts").toLocalIterator():
+    for row in replies.filter("block = -1").select("totals").toLocalIterator():
         totals += np.frombuffer(row[0], np.int64)
     kind = docs.schema[id_col].dataType.simpleString()
     return dealt.groupBy("block").cogroup(replies.filter("block >= 0").groupBy("block")).applyInArrow(
-        _score(*totals.tolist()), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
+        _score(shards, *totals.tolist()), f"doc_id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
