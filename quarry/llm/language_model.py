@@ -76,7 +76,7 @@ def _send(shards: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Total counts of a shard's n-grams, returned to each block where its own fall short of them: one
-    bit per n-gram that it sent, and the totals of those marked. Block -1 gets the number of tokens,
+    bit per n-gram that it sent, and for those marked the total in a byte, or 255 and the total apart. Block -1 gets the number of tokens,
     of distinct ones, and of those seen once and twice."""
     numbers = lambda column, kind: [np.frombuffer(part, kind) for part in table[column].to_pylist()]
     counts = numbers("counts", "<u4")
@@ -90,19 +90,22 @@ def _add_up(table: pa.Table) -> pa.Table:
         start += len(count)
         more = total > count
         if more.any():
-            rows.append((order, shard, block, np.packbits(more).tobytes(), total[more].tobytes()))
+            total = total[more]
+            rows.append((order, shard, block, np.packbits(more).tobytes(), np.minimum(total, 255).astype(np.uint8).tobytes(), total[total >= 255].tobytes()))
     if order == 1:
-        rows.append((order, shard, -1, b"", np.array([totals.sum(), *(np.count_nonzero(c) for c in (totals, totals == 1, totals == 2))]).tobytes()))
-    return _table(rows, order=pa.int32(), shard=pa.int32(), block=pa.int64(), more=pa.binary(), totals=pa.binary())
+        rows.append((order, shard, -1, b"", b"", np.array([totals.sum(), *(np.count_nonzero(c) for c in (totals, totals == 1, totals == 2))]).tobytes()))
+    return _table(rows, order=pa.int32(), shard=pa.int32(), block=pa.int64(), more=pa.binary(), totals=pa.binary(), large=pa.binary())
 
 
 def _update(keys: np.ndarray, counts: np.ndarray, replies: pa.Table, order: int, shards: int) -> np.ndarray:
     """Total counts of a block's n-grams: those returned to it, and its own where nothing was."""
     counts, homes = counts.copy(), _homes(keys, shards)
-    for o, shard, more, totals in zip(*(replies[c].to_pylist() for c in ("order", "shard", "more", "totals"))):
+    for o, shard, more, totals, large in zip(*(replies[c].to_pylist() for c in ("order", "shard", "more", "totals", "large"))):
         if o == order:
+            total = np.frombuffer(totals, np.uint8).astype(np.int64)
+            total[total == 255] = np.frombuffer(large, np.int64)
             own = homes[shard]
-            counts[own[np.unpackbits(np.frombuffer(more, np.uint8), count=len(own)).astype(bool)]] = np.frombuffer(totals, np.int64)
+            counts[own[np.unpackbits(np.frombuffer(more, np.uint8), count=len(own)).astype(bool)]] = total
     return counts
 
 
@@ -147,9 +150,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     shards = max(1, math.ceil(blocks / 3))
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("bigint"))
     sent = dealt.groupBy("block").applyInArrow(_send(shards), "order int, shard int, block bigint, low binary, high binary, counts binary")
-    replies = reliable(sent.groupBy("order", "shard").applyInArrow(_add_up, "order int, shard int, block bigint, more binary, totals binary"))
+    replies = reliable(sent.groupBy("order", "shard").applyInArrow(_add_up, "order int, shard int, block bigint, more binary, totals binary, large binary"))
     totals = np.zeros(4, np.int64)
-    for row in replies.filter("block = -1").select("totals").toLocalIterator():
+    for row in replies.filter("block = -1").select("large").toLocalIterator():
         totals += np.frombuffer(row[0], np.int64)
     kind = docs.schema[id_col].dataType.simpleString()
     return dealt.groupBy("block").cogroup(replies.filter("block >= 0").groupBy("block")).applyInArrow(
