@@ -21,6 +21,7 @@ from quarry.session import reliable
 BLOCK_BYTES = 16 << 20  # text scored by one task at a time
 PRIOR = 40.0  # how many times a word must occur for what follows it to count as much as words in general
 END = np.uint64(0xE7D)  # follows the last word of every text, and comes before the first
+_HIGH = {1: "<u2", 2: "u1"}  # what is sent of the upper half of a key, by order
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -59,8 +60,9 @@ def _table(rows: list[tuple], **types: pa.DataType) -> pa.Table:
 
 
 def _send(shards: int):
-    """What each block has: keys and counts by the shard that adds them up. Six bytes tell the n-grams
-    of one shard apart, however large the corpus, as the number of shards grows with it."""
+    """What each block has: keys and counts by the shard that adds them up. Six bytes tell the words of
+    one shard apart, however large the corpus, as the number of shards grows with it. Pairs get five:
+    one in a million then shares another's count."""
     def run(table: pa.Table) -> pa.Table:
         block = _Block(table["text"], table["training"].to_numpy())
         rows = []
@@ -69,7 +71,7 @@ def _send(shards: int):
                 if len(own):
                     sent = keys[own]
                     rows.append((order, shard, table["block"][0].as_py(), sent.astype("<u4").tobytes(),
-                                 (sent >> np.uint64(32)).astype("<u2").tobytes(), counts[own].astype("<u4").tobytes()))
+                                 (sent >> np.uint64(32)).astype(_HIGH[order]).tobytes(), counts[own].astype("<u4").tobytes()))
         return _table(rows, order=pa.int32(), shard=pa.int32(), block=pa.int64(), low=pa.binary(), high=pa.binary(), counts=pa.binary())
     return run
 
@@ -80,10 +82,10 @@ def _add_up(table: pa.Table) -> pa.Table:
     of distinct ones, and of those seen once and twice."""
     numbers = lambda column, kind: [np.frombuffer(part, kind) for part in table[column].to_pylist()]
     counts = numbers("counts", "<u4")
-    keys = np.concatenate(numbers("low", "<u4")).astype(np.uint64) | np.concatenate(numbers("high", "<u2")).astype(np.uint64) << np.uint64(32)
+    order, shard = table["order"][0].as_py(), table["shard"][0].as_py()
+    keys = np.concatenate(numbers("low", "<u4")).astype(np.uint64) | np.concatenate(numbers("high", _HIGH[order])).astype(np.uint64) << np.uint64(32)
     _, at = np.unique(keys, return_inverse=True)
     totals = np.bincount(at, np.concatenate(counts)).astype(np.int64)
-    order, shard = table["order"][0].as_py(), table["shard"][0].as_py()
     rows, start = [], 0
     for block, count in zip(table["block"].to_pylist(), counts):
         total = totals[at[start:start + len(count)]]
@@ -147,7 +149,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), (~F.coalesce(held_out, F.lit(False))).alias("training"))
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    shards = max(1, math.ceil(blocks / 3))
+    shards = blocks
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("bigint"))
     sent = dealt.groupBy("block").applyInArrow(_send(shards), "order int, shard int, block bigint, low binary, high binary, counts binary")
     replies = reliable(sent.groupBy("order", "shard").applyInArrow(_add_up, "order int, shard int, block bigint, more binary, totals binary, large binary"))
