@@ -91,11 +91,12 @@ def keyed_running_stats(df: DataFrame, key: str, order: list[str], value: str, n
         F.row_number().over(seg).alias("_i"),
         F.coalesce(F.sum(v).over(seg.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0.0)).alias("_cs"),
         *[F.lag(v, j).over(seg).alias(f"_lag{j}") for j in range(1, k + 1)],
+        F.lead(F.lit(1), k).over(seg).isNull().alias("_last"),
     )
     summary = local.groupBy("_pid", key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.coalesce(F.sum(v), F.lit(0.0)).alias("_s"),
-        F.slice(F.array_sort(F.collect_list(F.struct((-F.col("_i")).alias("r"), v.alias("x")))), 1, k).alias("_tail"),
+        F.array_sort(F.collect_list(F.when(F.col("_last"), F.struct((-F.col("_i")).alias("r"), v.alias("x"))))).alias("_tail"),
     )
     # Per key the summary has at most one row per partition, so this window is bounded.
     before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -103,8 +104,8 @@ def keyed_running_stats(df: DataFrame, key: str, order: list[str], value: str, n
         "_pid", key,
         F.sum("_n").over(before).alias("_cn"),
         F.sum("_s").over(before).alias("_csum"),
-        # Earlier segments' last values, oldest first, newest last.
-        F.flatten(F.collect_list(F.reverse(F.transform("_tail", lambda t: t["x"]))).over(before)).alias("_prev"),
+        # Last values of the k segments before, which have a row each at least; newest last.
+        F.flatten(F.collect_list(F.reverse(F.transform("_tail", lambda t: t["x"]))).over(before.rowsBetween(-k, -1))).alias("_prev"),
     ).filter(F.col("_cn") > 0)
     out = local.join(F.broadcast(carry), ["_pid", key], "left")
     gi = F.col("_i") + F.coalesce(F.col("_cn"), F.lit(0))

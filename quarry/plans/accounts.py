@@ -83,7 +83,11 @@ where user_id is not null and not exists (select 1 from shop_users u where u.use
 def orders_accounts_outer_join(spark: SparkSession, base: str) -> DataFrame:
     o = unique_orders(spark, base).select("order_id", "user_id", "placed_at")
     u = users(spark, base).select("user_id", "user_name", "plan")
-    return rel.join_tables(o, u, "user_id", "user_id", "full", null_safe=True)
+    # A left join can split the orders of a large account over tasks, which a full join can't.
+    with_order = rel.join_tables(o, u, "user_id", "user_id", "left", null_safe=True)
+    ordered = o.select(F.col("user_id").alias("_ordered")).distinct()
+    idle = u.join(ordered, F.col("user_id").eqNullSafe(F.col("_ordered")), "left_anti")
+    return with_order.unionByName(idle, allowMissingColumns=True)
 
 
 ORDERS_ACCOUNTS_OUTER_JOIN_SQL = """

@@ -3,7 +3,9 @@ document pages (page ranges, sentence phrases, fill-in-the-blank cards)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import text as tx
@@ -46,14 +48,14 @@ def _reviews(spark, base) -> DataFrame:
     return extract_reviews(spark, base).checkpoint()
 
 
-def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
+def score_sentiment(spark: SparkSession, base: str, scorer: Callable[[Column], tuple[Column, Column, Column]] = tx.lexicon_scores) -> DataFrame:
     """Score each review 1-5 from its last 512 characters; empty text scores 3 with an error.
 
-    The default scorer is a small lexicon; ``quarry.operators.text.lexicon_scores`` shows the
-    interface (score, class probabilities, error) that a trained model must provide.
+    ``scorer`` turns the review column into the columns score, class probabilities and error. A
+    trained model can stand behind it as a pandas UDF. The default is a small lexicon.
     """
     r = _reviews(spark, base)
-    score, probs, error = tx.lexicon_scores(F.col("review"))
+    score, probs, error = scorer(F.col("review"))
     return r.select("url", "page", "position", "review", score.alias("score"), probs.alias("probabilities"),
                     tx.sentiment_label(score).alias("sentiment"), error.alias("error"))
 
@@ -121,9 +123,10 @@ def _documents(spark, base) -> DataFrame:
     return tx.page_range(p, 1, 2**31 - 1)
 
 
-def sentence_phrases(spark: SparkSession, base: str) -> DataFrame:
+def sentence_phrases(spark: SparkSession, base: str, chunker: Callable[[Column], Column] = tx.default_phrases) -> DataFrame:
+    """Every sentence with its phrases, as ``chunker`` finds them in the sentence column."""
     s = tx.sentences(_documents(spark, base))
-    return s.select("doc_id", "sentence_no", "sentence", tx.default_phrases(F.col("sentence")).alias("phrases"))
+    return s.select("doc_id", "sentence_no", "sentence", chunker(F.col("sentence")).alias("phrases"))
 
 
 def cloze_card_deck(spark: SparkSession, base: str, change_rate: float = 0.10, seed: int = 42) -> DataFrame:
