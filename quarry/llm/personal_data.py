@@ -94,11 +94,13 @@ def _cut(classes: np.ndarray, starts: list[int], fill: int = 1) -> np.ndarray:
     return padded[np.array(starts)[:, None] + np.arange(WINDOW)]
 
 
-def fit_tagger(docs: DataFrame, text_col: str = "text") -> SpanTagger | None:
-    """Train the tagger on at most about 1,500 texts in which the patterns find something; none, no tagger."""
-    texts = docs.select(F.col(text_col).alias("text")).filter(F.rlike("text", F.lit(r"@|[0-9]{2}")))
+def fit_tagger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SpanTagger | None:
+    """Train the tagger on at most about 1,500 texts in which the patterns find something; none, no tagger.
+
+    Rows are drawn by id and text, so copies of one text are drawn as seldom as others."""
+    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text")).filter(F.rlike("text", F.lit(r"@|[0-9]{2}")))
     total = texts.count()
-    sample = texts.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < min(1.0, SAMPLE / max(total, 1)) * 1_000_000)
+    sample = texts.filter(F.pmod("key", F.lit(1_000_000)) < min(1.0, SAMPLE / max(total, 1)) * 1_000_000).select("text")
     x, y = [], []
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
