@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame, functions as F
 
 MAX_PIECES = 150_000  # pre-tokens remembered per process; all are forgotten beyond that
-GROUP_CHARS = 1 << 20  # characters of text whose new pre-tokens are merged together
+GROUP_CHARS = 1 << 18  # characters of text whose new pre-tokens are merged together
 _SPACES = r"\t\n\x0b\x0c\r \x85\xa0  -     　"
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{l}]+| ?[{n}]+| ?[^{s}{l}{n}]+|[{s}]+(?![^{s}])|[{s}]+"
 _ANY = regex.compile(_PIECES.format(l=r"\p{L}", n=r"\p{N}", s=_SPACES))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21  # texts hashed together; a longer text is a slice of its own
+SLICE_BYTES = 1 << 19  # texts hashed together; a longer text is a slice of its own
 _RNG = np.random.default_rng(20240229)
 _LETTER = _RNG.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LETTER[ord("A"):ord("Z") + 1] = _LETTER[ord("a"):ord("z") + 1]
