@@ -5,13 +5,15 @@ chosen minwise values, so that similar sets tend to follow the same paths; the m
 node are compared with one another and links are confirmed on the full shingle sets.
 
 Groups of copies of any size stay cheap. Equal sets are one vertex from the start. In a large node
-every member is compared with the node's most central members only. Those that are surely like one
-of them are held together by it and leave the node; what remains is split further.
+every member is first compared with the node's most central members only. Those that seem surely like
+one of them leave the node; what remains is split further. Once the groups are known, those that left
+are compared with all members of their node that are in another group or in none.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ TREES = 5  # each finds a pair at the threshold with probability of about 0.9
 BRANCHES = 2  # chosen coordinates at the root of a tree, and at most below
 SKETCH = 64  # minwise values kept per document, one byte each
 LEAF = 64  # members compared exhaustively
+BLOCK = 256  # members of a large node that are compared with as many others at a time
 PIVOTS = 8
 MAYBE, SURE = 0.53, 0.82  # estimated similarity: 4 deviations under the threshold, 1.3 above it
 MAX_DEPTH = 12
@@ -134,12 +137,13 @@ def _with_pivots(members: DataFrame, choose: list[Column]) -> DataFrame:
         _against_pivots, "path bigint, id bigint, sketch binary, alike array<double>, pivots array<bigint>")
 
 
-def _candidates(vertices: DataFrame) -> DataFrame:
-    """Pairs of documents whose sketches look similar, from all nodes of the forest."""
+def _candidates(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of documents whose sketches look similar, from all nodes of the forest, and the members
+    of its large nodes; those that ``left`` one were compared with its pivots only."""
     nodes = vertices.select(F.explode("paths").alias("path"), "id")
     shared = nodes.groupBy("path").count().filter("count > 1")
     members = reliable(nodes.join(shared, "path").join(vertices.select("id", "sketch"), "id"))
-    found = []
+    found, crowded = [], [members.select("path", "id", "sketch", F.lit(False).alias("left")).limit(0)]
     for depth in range(MAX_DEPTH + 1):
         found.append(_compare_nodes(members.filter(F.col("count") <= LEAF).select("path", "id", "sketch")))
         large = members.filter(F.col("count") > LEAF).drop("count")
@@ -158,14 +162,59 @@ def _candidates(vertices: DataFrame) -> DataFrame:
         compared = reliable(_with_pivots(placed, most_central))
         found.append(compared.select(F.col("id").alias("a"), F.inline(F.arrays_zip("pivots", "alike"))).filter(
             f"alike >= {MAYBE}").toDF("a", "b", "alike"))
-        # members that a pivot surely holds are done; the others go on without them
-        below = reliable(compared.filter(F.array_max("alike") < SURE).mapInArrow(
+        # members that a pivot seems to hold wait for the groups; the others go on without them
+        crowded.append(compared.select("path", "id", "sketch", (F.array_max("alike") >= SURE).alias("left")))
+        below = reliable(compared.filter(F.array_max("alike") < SURE).drop("alike", "pivots").mapInArrow(
             _children, "path bigint, id bigint, sketch binary").distinct())
         members = reliable(below.join(below.groupBy("path").count().filter("count > 1"), "path"))
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.union(more)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    pairs = reduce(DataFrame.union, found)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").groupBy("a", "b").agg(F.max("alike").alias("alike"))
+    return pairs, reduce(DataFrame.union, crowded)
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
+    """Similar pairs of different groups between two blocks: all, or the best of each member."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            (a, group_a, mine), (b, group_b, other) = (
+                (block.field("id").to_numpy(), block.field("component").to_numpy(), _sketches(block.field("sketch")))
+                for block in (batch.column(side)[row].values for side in (0, 1)))
+            equal = np.zeros((len(a), len(b)), np.uint8)
+            for k in range(SKETCH):
+                equal += mine[:, k, None] == other[None, :, k]
+            equal[group_a[:, None] == group_b] = 0
+            near = equal >= MAYBE * SKETCH
+            if not every:
+                best = np.zeros_like(near)
+                best[np.arange(len(a)), equal.argmax(1)] = True
+                best[equal.argmax(0), np.arange(len(b))] = True
+                near &= best
+            i, j = np.nonzero(near)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a[i], b[j])), pa.array(np.maximum(a[i], b[j]))], ["a", "b"])
+
+
+def _between_groups(crowded: DataFrame, groups: DataFrame, every: bool) -> DataFrame:
+    """Similar pairs of members of a large node that are in different groups, if one of the two left it.
+
+    Large groups have blocks of their own, so that no group is compared with itself."""
+    members = crowded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = members.groupBy("path", "component", "left").count().groupBy("path", "component").agg(
+        F.sum("count").alias("n"), F.sum(F.when(F.col("left"), F.col("count")).otherwise(0)).alias("n_left"))
+    mixed = sizes.groupBy("path").agg(F.count("*").alias("groups"), F.sum("n").alias("total"), F.sum("n_left").alias("gone"))
+    sizes = sizes.join(mixed.filter("groups > 1 and gone > 0").select("path", "total"), "path")
+    own = F.col("n") >= LEAF
+    blocks = members.join(sizes, ["path", "component"]).select(
+        "path", F.when(own, 2).otherwise(F.col("left").cast("int")).alias("kind"), F.when(own, F.col("component")).otherwise(0).alias("of"),
+        F.pmod(F.xxhash64("id"), F.ceil(F.when(own, F.col("n")).otherwise(F.col("total")) / BLOCK)).alias("part"),
+        F.struct("id", "component", "sketch").alias("member"))
+    blocks = reliable(blocks.groupBy("path", "kind", "of", "part").agg(F.collect_list("member").alias("members")).select(
+        "path", F.struct("kind", "of", "part").alias("block"), "members"))
+    a, b = (blocks.select("path", F.col("block").alias(f"block_{side}"), F.col("members").alias(side)) for side in "ab")
+    # members that stayed meet one another further down the tree
+    met = a.join(b, "path").filter("block_a <= block_b and block_b.kind > 0").filter(
+        "block_b.kind < 2 or block_a.kind < 2 or block_a.of <> block_b.of")
+    return met.repartition("path", "block_a", "block_b").select("a", "b").mapInArrow(
+        partial(_compare_blocks, every=every), "a bigint, b bigint").distinct()
 
 
 def _compare_in_blocks(members: DataFrame) -> DataFrame:
@@ -213,9 +262,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = described.filter("doc_id is not null and n_shingles > 0")
     classes = reliable(named.groupBy("n_shingles", "set_key").agg(
         F.min("doc_id").alias("id"), F.any_value("paths").alias("paths"), F.any_value("sketch").alias("sketch")))
-    pairs = reliable(_candidates(classes).filter("a <> b"))
+    pairs, crowded = _candidates(classes)
+    pairs = reliable(pairs.filter("a <> b"))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("id")).distinct()
     sets = reliable(texts.join(ids, "doc_id", "left_semi").distinct().mapInArrow(_set_rows, "id bigint, items array<bigint>"))
     # most pairs lie inside a group that each member's best pair already holds together
     best = pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b")
@@ -225,8 +275,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .join(groups.select(F.col("id").alias("a"), F.col("component").alias("group_a")), "a", "left")
               .join(groups.select(F.col("id").alias("b"), F.col("component").alias("group_b")), "b", "left")
               .filter(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
+    across = across.union(_between_groups(crowded, groups, every=False)).distinct()
     links = reliable(links.union(_confirmed(across, sets)))
     groups = connected_components(links)
+    last = reliable(_confirmed(_between_groups(crowded, groups, every=True), sets))
+    if not last.isEmpty():
+        groups = connected_components(links.union(last))
     classes = classes.select("n_shingles", "set_key", "id").join(groups, "id", "left")
     component = F.coalesce("component", "id", "doc_id")
     return described.select("doc_id", "n_shingles", "set_key").join(classes, ["n_shingles", "set_key"], "left").select(
