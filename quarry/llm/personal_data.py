@@ -57,13 +57,24 @@ def _plausible(kind: int, found: str) -> bool:
         case "email":
             return "@" in found
         case "ip":
-            return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+            return all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in found.split(".")))
         case "card":
             return 14 <= len(number) <= 19 and _luhn(number)
         case _:
             return 10 <= len(number) <= 15
 
 
+def _plausible_tagged(kind: int, found: str) -> bool:
+    """Whether a span of the tagger can be what it is tagged as; its limits are not the patterns'."""
+    match KINDS[kind]:
+        case "ip":
+            return bool(_IP.fullmatch(found)) and _plausible(kind, found)
+        case "phone":  # written at home, without the one to three digits of the country
+            return 7 <= len(_digits(found)) <= 15
+        case _:
+            return _plausible(kind, found)
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the patterns find, by start and kind."""
     spans = [(start, 0, end) for start, end in _emails(text)]
@@ -151,7 +162,7 @@ def _tagged(tagger: SpanTagger, texts: list[str], known: list[list[Span]]) -> li
                 found = texts[k][start:end]
                 start, end = start + len(found) - len(found.lstrip()), end - len(found) + len(found.rstrip())
                 whole = not (texts[k][start - 1:start].isalnum() or texts[k][end:end + 1].isalnum())
-                if start < end and whole and _plausible(int(best[start]) - 1, texts[k][start:end]):
+                if start < end and whole and _plausible_tagged(int(best[start]) - 1, texts[k][start:end]):
                     added[k].append((start, int(best[start]) - 1, end))
     return added
 
