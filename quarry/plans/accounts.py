@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import quality as qc
 from quarry.operators import relational as rel
+from quarry.session import reliable, scratch_path
 from quarry.sources.writers import write_tables
 from quarry.tables import load
 
@@ -104,19 +105,21 @@ def _validated(spark, base) -> DataFrame:
 
 
 def order_validation_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Each distinct order's total or error; optionally writes valid, failed and metrics tables."""
-    validated = _validated(spark, base)
+    """Each distinct order's total or error.
+
+    Writes valid orders, failed orders and the metrics of every account to
+    ``out_dir``, by default a new folder under the checkpoint root.
+    """
+    validated = reliable(_validated(spark, base))
     result = validated.drop("_raw_user")
-    if out_dir:
-        metrics = qc.user_order_metrics(validated, users(spark, base))
-        write_tables(
-            {
-                "valid_orders": result.filter(F.col("error").isNull()),
-                "failed_orders": result.filter(F.col("error").isNotNull()),
-                "user_metrics": metrics,
-            },
-            out_dir,
-        )
+    write_tables(
+        {
+            "valid_orders": result.filter(F.col("error").isNull()),
+            "failed_orders": result.filter(F.col("error").isNotNull()),
+            "user_metrics": qc.user_order_metrics(validated, users(spark, base)),
+        },
+        out_dir or scratch_path(spark, "order-validation"),
+    )
     return result
 
 

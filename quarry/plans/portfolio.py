@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import portfolio as pf
 from quarry.operators import solvers
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_path
 from quarry.sources.writers import write_tables
 from quarry.tables import load
 
@@ -313,7 +313,10 @@ def factor_regression(spark: SparkSession, base: str, lags: int = 5) -> DataFram
 
 
 def best_strategy(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Rank the seven rules by backtest total return; optionally write the best weights."""
+    """Rank the seven rules by backtest total return.
+
+    Writes the weights of the best to ``out_dir``, by default a new folder under the checkpoint root.
+    """
     ins = Inputs(spark, base)
     weights = ins.strategy_weights(STRATEGIES)
     port = pf.portfolio_returns(ins.backtest, weights)
@@ -321,10 +324,9 @@ def best_strategy(spark: SparkSession, base: str, out_dir: str | None = None) ->
     # One row per strategy: the unkeyed window is bounded by the number of rules.
     ranked = totals.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total_return").desc(), "strategy")).cast("int"))
     out = ranked.withColumn("best", F.col("rank") == 1)
-    if out_dir:
-        best = out.filter("best").select("strategy")
-        chosen = weights.join(best, "strategy", "left_semi").orderBy(F.col("weight").desc())
-        write_tables({"best_weights": chosen}, out_dir)
+    best = out.filter("best").select("strategy")
+    chosen = weights.join(best, "strategy", "left_semi").orderBy(F.col("weight").desc())
+    write_tables({"best_weights": chosen}, out_dir or scratch_path(spark, "best-strategy"))
     return out
 
 

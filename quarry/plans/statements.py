@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import statements as st
+from quarry.session import reliable, scratch_path
 from quarry.sources.writers import write_tables
 from quarry.tables import load
 
@@ -75,10 +76,13 @@ from rows r left join bases b using (statement, company)
 
 
 def statement_comparison_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Comparative and common-size statements; optionally one table per statement type."""
-    report = st.comparative_report(_lines(spark, base))
-    if out_dir:
-        write_tables({"comparison_report": report}, out_dir, partition_by={"comparison_report": "statement"})
+    """Comparative and common-size statements.
+
+    Writes them, split by statement type, to ``out_dir``, by default a new folder under the checkpoint root.
+    """
+    report = reliable(st.comparative_report(_lines(spark, base)))
+    write_tables({"comparison_report": report}, out_dir or scratch_path(spark, "statement-comparison"),
+                 partition_by={"comparison_report": "statement"})
     return report
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import scratch_path
 from quarry.sources import csv_text as csv
 from quarry.sources.writers import write_tables
 from quarry.tables import load
@@ -31,13 +32,14 @@ def parse_uploads(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def ingest_csv_uploads(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Typed purchase rows from uploaded CSV lines; optionally writes rows, quarantine and types.
+    """Typed purchase rows from uploaded CSV lines.
 
+    Writes the rows, quarantined lines and column types to
+    ``out_dir``, by default a new folder under the checkpoint root.
     The tables are overwritten as a whole, so a rerun over the same files gives the same tables.
     """
     good, bad, types = parse_uploads(load(spark, base, "upload_lines"))
-    if out_dir:
-        write_tables({"rows": good, "quarantine": bad, "file_types": types}, out_dir)
+    write_tables({"rows": good, "quarantine": bad, "file_types": types}, out_dir or scratch_path(spark, "csv-uploads"))
     return good
 
 
