@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from quarry.llm import byte_pairs, decontamination, language_model, languages, line_duplicates, near_duplicates as near, nearest, personal_data as personal
+from quarry.llm import byte_pairs, decontamination, exact_search, language_model, languages, line_duplicates, near_duplicates as near, nearest, personal_data as personal
 from quarry.tables import load
 
 TOKEN_LIMIT = 512
@@ -75,3 +75,8 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest.nearest_neighbours(load(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def exact_embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors with the largest whole-number inner product with every twentieth embedding."""
+    return exact_search.exact_neighbours(load(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
