@@ -139,6 +139,62 @@ def solve_weights(mom: DataFrame, rule: Callable[[np.ndarray, np.ndarray], np.nd
     return mom.withColumn("_universe", F.lit(0)).groupBy("_universe").applyInPandas(fn, "asset string, weight double")
 
 
+def efficient_frontier(mom: DataFrame, points: int = 20) -> DataFrame:
+    """``point``, ``asset``, ``target_return``, ``volatility`` and ``weight`` along the efficient frontier."""
+
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        names, S, mu = _matrix(pdf)
+        found = [pd.DataFrame({"point": k, "asset": names, "target_return": target, "volatility": math.sqrt(max(w @ S @ w, 0.0)), "weight": w})
+                 for k, (target, w) in enumerate(solvers.efficient_frontier(S, mu, points), start=1)]
+        return pd.concat(found)
+
+    return mom.withColumn("_universe", F.lit(0)).groupBy("_universe").applyInPandas(
+        fn, "point int, asset string, target_return double, volatility double, weight double")
+
+
+def _fit_rules(year: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+    """Weights of all seven rules from one analysis window: ``asset``, ``trade_date``, ``ret``, ``rf_daily`` and ``market_cap``."""
+    panel = pdf.pivot(index="trade_date", columns="asset", values="ret").sort_index()
+    n = panel.shape[1]
+    shares = lambda x: x / x.sum() if x.sum() > 0 else np.full(n, 1.0 / n)
+    square = lambda table: np.atleast_2d(np.cov(table.to_numpy(), rowvar=False)) * YEAR
+    S = square(panel)
+    excess = panel.sub(pdf.groupby("trade_date")["rf_daily"].first(), axis=0)
+    caps = pdf.groupby("asset")["market_cap"].first()
+    caps = caps.fillna(caps.median()).clip(lower=1.0) if caps.notna().any() else caps.fillna(1.0)
+    rules = {
+        "equal": np.full(n, 1.0 / n),
+        "min_variance": solvers.min_variance(S),
+        "max_sharpe": solvers.max_sharpe(excess.mean().to_numpy() * YEAR, square(excess)),
+        "risk_parity": solvers.risk_parity(S),
+        "eigen": solvers.eigen_weights(S),
+        "market_cap": shares(caps.to_numpy()),
+        "momentum": shares(np.maximum((1 + panel.tail(YEAR)).prod().to_numpy() - 1, 0)),
+    }
+    return pd.concat([pd.DataFrame({"test_year": year[0], "strategy": rule, "asset": panel.columns, "weight": w}) for rule, w in rules.items()])
+
+
+def yearly_windows(returns: DataFrame, first: int, last: int, before: int = 2) -> DataFrame:
+    """Returns by the years that they serve: ``test_year``, ``analysis`` (whether in one of the years before it), ``asset``,
+    ``trade_date`` and ``ret``, for assets with a return on every date of both windows."""
+    year = F.year("trade_date")
+    rows = returns.select("asset", "trade_date", "ret", F.explode(F.sequence(year, year + before)).alias("test_year"))
+    rows = rows.filter(F.col("test_year").between(first, last)).withColumn("analysis", year < F.col("test_year"))
+    dates = rows.groupBy("test_year").agg(F.countDistinct("trade_date").alias("dates"), F.countDistinct("analysis").alias("windows"))
+    complete = rows.groupBy("test_year", "asset").agg(F.countDistinct("trade_date").alias("dates")).join(dates.filter("windows = 2"), ["test_year", "dates"])
+    return rows.join(complete.select("test_year", "asset"), ["test_year", "asset"])
+
+
+def walk_forward(windows: DataFrame, rf: DataFrame, caps: DataFrame) -> DataFrame:
+    """``test_year``, ``strategy``, ``asset`` and ``weight`` of the seven rules, each year fitted on the years before.
+
+    All years are fitted at once. A year is one group, which holds as many rows as its window has days and assets.
+    """
+    rows = windows.filter("analysis").join(rf, "trade_date", "left").join(caps.select("asset", "market_cap"), "asset", "left")
+    rows = rows.select("test_year", "asset", "trade_date", "ret", F.coalesce("rf_daily", F.lit(0.0)).alias("rf_daily"), "market_cap")
+    return rows.groupBy("test_year").applyInPandas(_fit_rules, "test_year int, strategy string, asset string, weight double")
+
+
 def equal_weights(assets: DataFrame) -> DataFrame:
     n = assets.select(F.countDistinct("asset")).scalar()
     return assets.select("asset").distinct().select("asset", (F.lit(1.0) / n).alias("weight"))

@@ -155,3 +155,88 @@ def eigen_weights(S: np.ndarray) -> np.ndarray:
         v = -v
     v = np.maximum(v, 0.0)
     return v / v.sum() if v.sum() > 0 else np.full(n, 1.0 / n)
+
+
+def hierarchical_risk_parity(S: np.ndarray) -> np.ndarray:
+    """Risk shared out down a tree of assets that single linkage joins by correlation.
+
+    Assets without variance get 0. The tree only sets an order, in which the part with the first asset comes
+    first; the order is then halved again and again, and each half gets weight in inverse proportion to
+    the variance of its inverse-variance portfolio.
+    """
+    n = len(S)
+    keep = np.where(np.diag(S) > 0)[0]
+    if len(keep) == 0:
+        return np.full(n, 1.0 / n)
+    s = S[np.ix_(keep, keep)]
+    sd = np.sqrt(np.diag(s))
+    distance = np.sqrt((1 - np.clip(s / np.outer(sd, sd), -1, 1)) / 2)
+    a, b = np.triu_indices(len(keep), 1)
+    group = {k: [k] for k in range(len(keep))}
+    for pair in np.lexsort((b, a, distance[a, b])):
+        one, other = group[a[pair]], group[b[pair]]
+        if one is not other:
+            joined = one + other if min(one) < min(other) else other + one
+            group |= dict.fromkeys(joined, joined)
+            if len(joined) == len(keep):
+                break
+    w = np.zeros(n)
+
+    def variance(part: list[int]) -> float:
+        u = 1 / np.diag(s)[part]
+        u = u / u.sum()
+        return float(u @ s[np.ix_(part, part)] @ u)
+
+    parts = [(group[0], 1.0)]
+    while parts:
+        part, share = parts.pop()
+        if len(part) == 1:
+            w[keep[part[0]]] = share
+            continue
+        left, right = part[:len(part) // 2], part[len(part) // 2:]
+        risk = variance(left), variance(right)
+        first = 0.5 if sum(risk) == 0 else risk[1] / sum(risk)
+        parts += [(left, share * first), (right, share * (1 - first))]
+    return w
+
+
+def efficient_frontier(S: np.ndarray, mu: np.ndarray, points: int = 20) -> list[tuple[float, np.ndarray]]:
+    """Mean returns from that of the least variance to the greatest, and the least risky long-only weights
+    that reach each.
+
+    Minimising ``w'Sw - t mu'w`` gives a portfolio of the frontier for every ``t``. Its mean grows with ``t``, so each
+    target is bracketed by two of them. Between two portfolios of the same assets the frontier is a straight mix.
+    """
+    n, ones = len(mu), np.ones(len(mu))
+    scale = max(float(np.abs(S).max()), 1e-12) / max(float(np.abs(mu).max()), 1e-12)
+
+    def tilted(t: float) -> np.ndarray:
+        w = qp_on_hyperplane(S - t / 2 * (np.outer(mu, ones) + np.outer(ones, mu)), ones)
+        return w / w.sum()
+
+    least, high = tilted(1e-9 * scale), float(mu.max())
+    best = np.flatnonzero(mu >= high - 1e-12 * abs(high))
+    top = np.zeros(n)
+    top[best] = min_variance(S[np.ix_(best, best)])
+    low = float(least @ mu)
+    t = scale
+    known = [(1e-9 * scale, least)]  # by growing t
+    while known[-1][1] @ mu < high * (1 - 1e-9) - 1e-12 and len(known) < 60:
+        known.append((t, tilted(t)))
+        t *= 2
+    found = []
+    for target in np.linspace(low, high, points)[:-1]:
+        over = next((k for k, (_, w) in enumerate(known) if w @ mu >= target), None)
+        if over == 0:
+            found.append((float(target), least))
+            continue
+        (t0, w0), (t1, w1) = (known[-1], (np.inf, top)) if over is None else known[over - 1:over + 1]
+        for _ in range(60):
+            if np.isinf(t1) or np.array_equal(w0 > 1e-12, w1 > 1e-12) or (w1 - w0) @ mu < 1e-9:
+                break
+            t = (t0 + t1) / 2
+            w = tilted(t)
+            (t0, w0), (t1, w1) = ((t, w), (t1, w1)) if w @ mu < target else ((t0, w0), (t, w))
+        step = (w1 - w0) @ mu
+        found.append((float(target), w0 + (w1 - w0) * (min(1.0, (target - w0 @ mu) / step) if step > 0 else 1.0)))
+    return [*found, (high, top)]

@@ -187,6 +187,32 @@ def momentum_weights(spark: SparkSession, base: str) -> DataFrame:
     return Inputs(spark, base).weights("momentum")
 
 
+def hierarchical_risk_parity(spark: SparkSession, base: str) -> DataFrame:
+    """Weights that share out risk down a tree of correlated assets."""
+    return pf.solve_weights(Inputs(spark, base).moments, lambda S, mu: solvers.hierarchical_risk_parity(S))
+
+
+def efficient_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """The least volatility for each of 20 returns between the safest portfolio's and the greatest, and who reaches it."""
+    return pf.efficient_frontier(Inputs(spark, base).moments)
+
+
+def walk_forward_backtest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Total return of the seven rules in every year from 2017, each fitted on the two years before.
+
+    Writes every year's weights to ``out_dir``, by default a new folder under the checkpoint root.
+    """
+    ins = Inputs(spark, base)
+    windows = pf.yearly_windows(ins.returns, 2017, 2024).checkpoint()
+    out_dir = out_dir or scratch_path(spark, "walk-forward")
+    write_tables({"weights": pf.walk_forward(windows, ins.rf, load(spark, base, "asset_caps"))}, out_dir)
+    weights = spark.read.parquet(f"{out_dir}/weights")
+    daily = windows.filter("not analysis").join(weights, ["test_year", "asset"]).groupBy("test_year", "strategy", "trade_date").agg(
+        F.sum(F.col("weight") * F.col("ret")).alias("port_ret"), F.count("*").alias("n_assets"))
+    return daily.groupBy("test_year", "strategy").agg(
+        F.max("n_assets").alias("n_assets"), (F.product(F.lit(1.0) + F.col("port_ret")) - 1).alias("total_return"))
+
+
 def portfolio_daily_returns(spark: SparkSession, base: str) -> DataFrame:
     return Inputs(spark, base).daily()
 

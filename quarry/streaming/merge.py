@@ -12,12 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.tables import exists
+
 _REPORT = "batch string, part int, rows bigint, inserted bigint, skipped bigint"
 
 
 def _commits(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target}/_commits"
-    if not _exists(spark, path):
+    if not exists(spark, path):
         return spark.createDataFrame([], _REPORT)
     return spark.read.schema(_REPORT).option("recursiveFileLookup", True).json(path)
 
@@ -36,7 +38,7 @@ def merge_batches(spark: SparkSession, source: DataFrame, key: str, batch_of, ta
         rows = tagged.filter(F.col("_batch").eqNullSafe(F.lit(b))).drop("_batch")
         part = parts.get(b, 0)
         fresh = rows.dropDuplicates([key])
-        if _exists(spark, f"{target}/_commits"):
+        if exists(spark, f"{target}/_commits"):
             fresh = fresh.join(read_target(spark, target).select(key), key, "left_anti")
         fresh = fresh.persist()
         inserted = fresh.count()
@@ -49,12 +51,6 @@ def merge_batches(spark: SparkSession, source: DataFrame, key: str, batch_of, ta
     return _commits(spark, target).orderBy("batch", "part")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_target(spark: SparkSession, target: str) -> DataFrame:
     """The merged table. Rows of an attempt that was never committed don't show."""
     committed = [f"{r['batch']}~{r['part']}" for r in _commits(spark, target).select("batch", "part").collect()]

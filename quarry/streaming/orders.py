@@ -35,13 +35,6 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: st
 
 
 def read_results(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = []
-    for name in ("valid", "failed"):
-        try:
-            parts.append(spark.read.parquet(f"{out_dir}/{name}").select(*RESULT_COLUMNS))
-        except Exception:  # a table with no batch written yet
-            continue
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Valid and failed orders. Both tables are written by every batch, so there is none before the first."""
+    valid, failed = (spark.read.parquet(f"{out_dir}/{name}").select(*RESULT_COLUMNS) for name in ("valid", "failed"))
+    return valid.unionByName(failed)
