@@ -29,6 +29,27 @@ def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, paren
     return child.filter(F.col(child_key).isNotNull()).join(keys, F.col(child_key) == F.col("_fk"), "left_anti")
 
 
+def broken_constraints(df: DataFrame, primary: Sequence[str], foreign: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Every row with each key constraint that it breaks: ``rule``, ``columns``, ``missing`` (whether a key column is null) and the
+    row as JSON.
+
+    ``foreign`` gives for a column its parent table and that one's key. All constraints of the table are checked
+    in one pass, after the repeated primary keys were counted. Each row of a repeated key breaks the rule.
+    """
+    null_part = reduce(or_, [F.col(k).isNull() for k in primary])
+    repeated = df.filter(~null_part).groupBy(*primary).agg(F.count("*").alias("_n")).filter("_n > 1").withColumn("_repeated", F.lit(True)).drop("_n")
+    rows = df.join(repeated, list(primary), "left")
+    broken = lambda rule, columns, missing, bad: F.when(missing | bad, F.struct(
+        F.lit(rule).alias("rule"), F.lit(columns).alias("columns"), missing.alias("missing")))
+    found = [broken("primary_key", ",".join(primary), null_part, F.col("_repeated").isNotNull())]
+    for column, (parent, key) in foreign.items():
+        keys = parent.select(F.col(key).alias(f"_in_{column}")).dropna().distinct()
+        rows = rows.join(keys, F.col(column) == F.col(f"_in_{column}"), "left")
+        found.append(broken("foreign_key", column, F.col(column).isNull(), F.col(f"_in_{column}").isNull()))
+    rows = rows.select(F.explode(F.array_compact(F.array(*found))).alias("c"), F.to_json(F.struct(*df.columns)).alias("row"))
+    return rows.select("c.*", "row")
+
+
 def check_columns(df: DataFrame, not_null: Sequence[str] = (), max_length: Mapping[str, int] | None = None) -> DataFrame:
     """Violation counts per rule and column, in one aggregate: ``(rule, column_name, n_violations)``.
 

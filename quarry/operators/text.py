@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import html_reviews
+from quarry.operators.ordering import ranked
+from quarry.session import reliable
 
 # Stop words removed from review word counts.
 STOP_WORDS = [
@@ -229,3 +231,43 @@ def cloze_cards(phrased: DataFrame, change_rate: float = 0.10, seed: int = 42) -
     last = cards.groupBy("question").agg(F.max(F.struct("doc_id", "sentence_no", "answer")).alias("l"))
     return last.select("question", F.col("l.answer").alias("answer"), F.col("l.doc_id").alias("doc_id"),
                        F.col("l.sentence_no").alias("sentence_no"))
+
+
+def page_sentences(pages: DataFrame) -> DataFrame:
+    """Distinct sentences of documents given page by page: ``doc_id``, ``sentence_no`` and ``sentence``.
+
+    A sentence ends with '.', wherever pages break. White space runs count as one blank; empty sentences and
+    repeats are left out before numbering, and pages without text are skipped. No document is gathered in one task: each
+    page learns how many sentences end before it, and pieces of a sentence meet by its number.
+    """
+    parts = pages.filter("text is not null").select("doc_id", "page", F.split("text", "[.]").alias("parts"), F.expr("page div 1000").alias("piece"))
+    ends = F.sum(F.size("parts") - 1)
+    earlier = (Window.unboundedPreceding, -1)
+    sections = parts.groupBy("doc_id", "piece").agg(ends.alias("ends"))
+    sections = sections.withColumn("before", F.coalesce(F.sum("ends").over(Window.partitionBy("doc_id").orderBy("piece").rowsBetween(*earlier)), F.lit(0)))
+    inside = F.coalesce(ends.over(Window.partitionBy("doc_id", "piece").orderBy("page").rowsBetween(*earlier)), F.lit(0))
+    placed = parts.withColumn("inside", inside).join(sections.drop("ends"), ["doc_id", "piece"])
+    placed = placed.select("doc_id", "page", F.col("before") + F.col("inside"), F.posexplode("parts")).toDF("doc_id", "page", "before", "pos", "part")
+    whole = placed.groupBy("doc_id", (F.col("before") + F.col("pos")).alias("at")).agg(
+        F.array_sort(F.collect_list(F.struct("page", "part"))).alias("parts"))
+    text = F.trim(F.regexp_replace(F.array_join(F.transform("parts", lambda p: p["part"]), " "), r"\s+", " "))
+    kept = whole.select("doc_id", "at", text.alias("sentence")).filter("sentence <> ''").groupBy("doc_id", "sentence").agg(F.min("at").alias("at"))
+    rows = ranked(kept, ["doc_id", "at"], "row")
+    first = rows.groupBy("doc_id").agg(F.min("row").alias("first"))
+    return rows.join(first, "doc_id").select("doc_id", F.expr("cast(row - first + 1 as int)").alias("sentence_no"), "sentence")
+
+
+def summaries(found: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` sentences of each document whose distinct words are rarest among documents, best first.
+
+    ``found`` is the result of :func:`page_sentences`. A word in ``d`` of ``n`` documents adds ``ln(n / d)``.
+    """
+    found = reliable(found)
+    words = F.array_distinct(F.transform(F.regexp_extract_all("sentence", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    words = found.select("doc_id", "sentence_no", F.explode(words).alias("word"))
+    n = found.select(F.countDistinct("doc_id")).first()[0]
+    rarity = words.select("doc_id", "word").distinct().groupBy("word").agg(F.log(F.lit(float(n)) / F.count("*")).alias("rarity"))
+    scores = words.join(rarity, "word").groupBy("doc_id", "sentence_no").agg(F.sum("rarity").alias("score"))
+    scored = found.join(scores, ["doc_id", "sentence_no"], "left").fillna(0.0, ["score"])
+    best = Window.partitionBy("doc_id").orderBy(F.round("score", 9).desc(), "sentence_no")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("doc_id", "rank", "sentence_no", "sentence", "score")

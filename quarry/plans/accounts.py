@@ -7,6 +7,8 @@ Web orders are sent at least once, so jobs that count an order once deduplicate
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -152,3 +154,47 @@ select ids.user_id, v.total_spent, v.total_spent / v.num_orders as average_order
   case when v.num_orders is null then 'No orders found for user ' || ids.user_id end as error
 from ids left join v using (user_id)
 """
+
+
+# Keys of the order database: primary key, and for each foreign key its parent table and column.
+ORDER_KEYS = {
+    "region": (["r_regionkey"], {}),
+    "nation": (["n_nationkey"], {"n_regionkey": ("region", "r_regionkey")}),
+    "customer": (["c_custkey"], {"c_nationkey": ("nation", "n_nationkey")}),
+    "supplier": (["s_suppkey"], {"s_nationkey": ("nation", "n_nationkey")}),
+    "part": (["p_partkey"], {}),
+    "orders": (["o_orderkey"], {"o_custkey": ("customer", "c_custkey")}),
+    "lineitem": (["l_orderkey", "l_linenumber"], {
+        "l_orderkey": ("orders", "o_orderkey"), "l_partkey": ("part", "p_partkey"), "l_suppkey": ("supplier", "s_suppkey")}),
+}
+
+
+def schema_constraint_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """For each declared key of the order database, how many rows lack it and how many others break it.
+
+    Writes every offending row, as JSON with the constraint it breaks, to the table ``quarantine`` in ``out_dir``, by
+    default a new folder under the checkpoint root.
+    """
+    tables = {name: load(spark, base, name) for name in ORDER_KEYS}
+    broken = [
+        qc.broken_constraints(tables[name], primary, {c: (tables[parent], key) for c, (parent, key) in foreign.items()})
+        .select(F.lit(name).alias("table_name"), "*") for name, (primary, foreign) in ORDER_KEYS.items()]
+    out_dir = out_dir or scratch_path(spark, "constraints")
+    write_tables({"quarantine": reduce(DataFrame.union, broken)}, out_dir)
+    counts = spark.read.parquet(f"{out_dir}/quarantine").groupBy("table_name", "rule", "columns").agg(
+        F.count_if("missing").alias("n_null"), F.count_if(~F.col("missing")).alias("n_bad"))
+    declared = [(name, "primary_key", ",".join(primary)) for name, (primary, _) in ORDER_KEYS.items()]
+    declared += [(name, "foreign_key", column) for name, (_, foreign) in ORDER_KEYS.items() for column in foreign]
+    declared = spark.createDataFrame(declared, "table_name string, rule string, columns string")
+    return declared.join(counts, declared.columns, "left").fillna(0, ["n_null", "n_bad"])
+
+
+SCHEMA_CONSTRAINT_REPORT_SQL = "\nunion all\n".join(
+    [f"select '{t}' as table_name, 'primary_key' as rule, '{','.join(p)}' as columns, "
+     f"coalesce(sum(n) filter (where {' or '.join(f'{c} is null' for c in p)}), 0)::bigint as n_null, "
+     f"coalesce(sum(n) filter (where n > 1 and {' and '.join(f'{c} is not null' for c in p)}), 0)::bigint as n_bad "
+     f"from (select {', '.join(p)}, count(*) as n from {t} group by all)" for t, (p, _) in ORDER_KEYS.items()]
+    + [f"select '{t}', 'foreign_key', '{c}', count_if({c} is null), "
+       f"count_if({c} is not null and not exists (select 1 from {parent} where {key} = {c})) from {t}"
+       for t, (_, f) in ORDER_KEYS.items() for c, (parent, key) in f.items()]
+)

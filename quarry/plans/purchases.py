@@ -463,3 +463,30 @@ select channel, month, count(*) as n_purchases, count_if(delay > 7) as n_late,
        100.0 * count_if(delay > 7) / count(*) as late_pct, max(delay) as max_delay_days
 from d group by channel, month
 """
+
+
+def buyer_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """How many buyers of each starting month buy again in later months, and what they spend.
+
+    Any purchase counts as activity, refunds and missing amounts included. Purchases are added up per buyer
+    and month first, so a busy buyer has a row for each month from then on.
+    """
+    once = unique_purchases(spark, base, F.col("buyer").isNotNull())
+    monthly = once.groupBy("buyer", F.trunc("booked_at", "month").alias("month")).agg(F.sum("purchase").alias("total"))
+    monthly = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("buyer")))
+    month_no = F.months_between("month", "cohort").cast("int")
+    cells = monthly.groupBy("cohort", month_no.alias("month_no")).agg(F.count("*").alias("active"), F.sum("total").cast("double").alias("total"))
+    size = F.max(F.when(F.col("month_no") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort", "month_no", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"), "total")
+
+
+BUYER_COHORT_RETENTION_SQL = """
+with once as (select distinct on (purchase_id) buyer, date_trunc('month', booked_at)::date as month, purchase from purchases
+              where buyer is not null),
+c as (select buyer, min(month) as cohort from once group by buyer),
+s as (select cohort, count(*) as cohort_size from c group by cohort)
+select cohort, datediff('month', cohort, month)::int as month_no, cohort_size, count(distinct buyer) as active,
+  count(distinct buyer) / cohort_size as retention, sum(purchase)::double as total
+from once join c using (buyer) join s using (cohort) group by cohort, month, cohort_size
+"""

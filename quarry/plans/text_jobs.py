@@ -131,3 +131,22 @@ def sentence_phrases(spark: SparkSession, base: str, chunker: Callable[[Column],
 
 def cloze_card_deck(spark: SparkSession, base: str, change_rate: float = 0.10, seed: int = 42) -> DataFrame:
     return tx.cloze_cards(sentence_phrases(spark, base), change_rate, seed)
+
+
+def document_summaries(spark: SparkSession, base: str) -> DataFrame:
+    """The three most informative sentences of every document."""
+    return tx.summaries(tx.page_sentences(load(spark, base, "page_texts")))
+
+
+DOCUMENT_SUMMARIES_SQL = r"""
+with d as (select doc_id, string_agg(text, ' ' order by page) as text from page_texts where text is not null group by doc_id),
+p as (select doc_id, unnest(string_split(text, '.')) as s, generate_subscripts(string_split(text, '.'), 1) as i from d),
+f as (select doc_id, trim(regexp_replace(s, '\s+', ' ', 'g')) as sentence, min(i) as i from p group by all having sentence <> ''),
+k as (select doc_id, sentence, row_number() over (partition by doc_id order by i)::int as sentence_no from f),
+w as (select distinct doc_id, sentence_no, lower(unnest(regexp_extract_all(sentence, '\p{L}+'))) as word from k),
+r as (select word, ln((select count(distinct doc_id) from k) / count(distinct doc_id)) as rarity from w group by word),
+s as (select doc_id, sentence_no, sentence, coalesce(sum(rarity), 0) as score
+      from k left join w using (doc_id, sentence_no) left join r using (word) group by all)
+select doc_id, row_number() over (partition by doc_id order by round(score, 9) desc, sentence_no)::int as rank, sentence_no, sentence, score
+from s qualify rank <= 3
+"""
