@@ -26,31 +26,32 @@ def _window(words: Column, start: Column, size: Column | int) -> Column:
     return F.translate(F.array_join(F.slice(words, start, size), " "), ascii_uppercase, ascii_lowercase)
 
 
-def _window_hash(lowered: Column, start: Column, size: int) -> Column:
+def _window_hash(capitals: Column, start: Column, size: int) -> Column:
     """Hash of a window's first, middle and last word: equal for equal windows, and cheap enough for
-    every place of every text. Words are lowered in every alphabet here."""
-    return F.xxhash64(*(F.get(lowered, start + at) for at in (-1, size // 2 - 1, size - 2)))
+    every place of every text. Words are in capitals of every alphabet here, which no neighbour changes; a small
+    sigma depends on what follows it."""
+    return F.xxhash64(*(F.get(capitals, start + at) for at in (-1, size // 2 - 1, size - 2)))
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
     """Distinct windows of all items: ``window`` (its words, joined by blanks), ``size``, ``hash``
     and ``item_id``."""
     items = benchmark.select(
-        F.col(id_col).alias("item_id"), _words(F.col(text_col)).alias("words"), _words(F.lower(text_col)).alias("lowered"),
+        F.col(id_col).alias("item_id"), _words(F.col(text_col)).alias("words"), _words(F.upper(text_col)).alias("capitals"),
     ).filter(F.size("words") > 0).withColumn("size", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     starts = F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)
     return items.select("*", F.explode(starts).alias("start")).select(
         _window(F.col("words"), F.col("start"), F.col("size")).alias("window"), "size",
-        F.coalesce(*(F.when(F.col("size") == n, _window_hash(F.col("lowered"), F.col("start"), n)) for n in range(1, WINDOW_WORDS + 1))).alias("hash"),
+        F.coalesce(*(F.when(F.col("size") == n, _window_hash(F.col("capitals"), F.col("start"), n)) for n in range(1, WINDOW_WORDS + 1))).alias("hash"),
         "item_id").distinct()
 
 
-def _occurrences(lowered: Column, size: int, hashes: list[int] | None) -> Column:
+def _occurrences(capitals: Column, size: int, hashes: list[int] | None) -> Column:
     """Places in a text of the windows of ``size`` words whose hash is listed; of all without a list."""
     none = F.array().cast("array<int>")
-    starts = F.when(F.size(lowered) >= size, F.sequence(F.lit(1), F.size(lowered) - size + 1)).otherwise(none)
+    starts = F.when(F.size(capitals) >= size, F.sequence(F.lit(1), F.size(capitals) - size + 1)).otherwise(none)
     if hashes is not None:
-        starts = F.filter(starts, lambda i: _window_hash(lowered, i, size).isin(hashes))
+        starts = F.filter(starts, lambda i: _window_hash(capitals, i, size).isin(hashes))
     return F.transform(starts, lambda i: F.struct(i.alias("start"), F.lit(size).alias("size")))
 
 
@@ -69,11 +70,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     windows = benchmark_windows(benchmark)
     known = windows.select("size", "hash").distinct().limit(MAX_SET + 1).collect()
     small = len(known) <= MAX_SET
-    sizes = sorted({r["size"] for r in known}) if small else list(range(1, WINDOW_WORDS + 1))
+    sizes = sorted(r["size"] for r in windows.select("size").distinct().collect())
     per_size = [(size, [r["hash"] for r in known if r["size"] == size] if small else None) for size in sizes or [WINDOW_WORDS]]
     # the words are bound as a lambda's argument, which evaluates them once per text
-    scan = F.transform(F.array(_words(F.lower(text_col))), lambda lowered: F.struct(
-        F.size(lowered).alias("n_words"), F.concat(*(_occurrences(lowered, *each) for each in per_size)).alias("found")))[0]
+    scan = F.transform(F.array(_words(F.upper(text_col))), lambda capitals: F.struct(
+        F.size(capitals).alias("n_words"), F.concat(*(_occurrences(capitals, *each) for each in per_size)).alias("found")))[0]
     texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), scan.alias("scan"))
     words = F.when(F.size("scan.found") > 0, F.array(_words(F.col("text")))).otherwise(F.array().cast("array<array<string>>"))
     places = F.flatten(F.transform(words, lambda w: F.transform("scan.found", lambda at: F.struct(
@@ -81,7 +82,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     scanned = texts.select("doc_id", "row", "scan.n_words", F.explode_outer(places).alias("at")).select(
         "doc_id", "row", "n_words", "at", "at.window")
     windows = windows.select("window", F.col("item_id").cast("string"), F.lit(True).alias("hit"))
-    hits = scanned.join(F.broadcast(windows) if small else windows, "window", "left")
+    few = windows.limit(MAX_SET + 1).count() <= MAX_SET  # items may share windows
+    hits = scanned.join(F.broadcast(windows) if few else windows, "window", "left")
 
     span = F.when(F.col("hit"), F.struct((F.col("at.start") - 1).alias("start"), (F.col("at.start") - 1 + F.col("at.size")).alias("end")))
     covered = F.aggregate(

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.hashing import mix, shingle_sets, text_slices, word_hashes
-from quarry.llm.rows import row_key, without_rows
+from quarry.llm.rows import BROADCAST_ROWS, row_key, without_rows
 from quarry.session import reliable
 
 SHINGLE_WORDS = 5
@@ -95,20 +95,28 @@ def _compare(nodes: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _against_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Estimated similarity of each member of a large node to the node's pivots."""
+    """Estimated similarity of each member of a large node to the node's pivots.
+
+    ``central`` is the sum. A pivot has met all members here and so need not go on (``stays`` is false), nor need a member that
+    another pivot seems to hold (``left``), which is paired with the most similar one only.
+    """
     for batch in batches:
         sketch = _sketches(batch.column("sketch"))
-        alike = []
+        ids, alike, others = batch.column("id").to_numpy(), [], []
         for k in range(PIVOTS):
             pivot = batch.column(f"pivot{k}")
             other = pc.fill_null(pivot.field("sketch"), bytes(SKETCH))
             alike.append(np.where(pivot.is_valid(), (_sketches(other) == sketch).mean(axis=1), 0))
+            others.append(pc.fill_null(pivot.field("id"), 0).to_numpy())
+        alike, others = np.stack(alike, 1), np.stack(others, 1)
+        apart = np.where(others == ids[:, None], 0, alike)
+        left = apart.max(axis=1) >= SURE
+        near = np.where(left[:, None], np.arange(PIVOTS) == apart.argmax(axis=1)[:, None], apart >= MAYBE)
+        offsets = np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
-            *(batch.column(c) for c in ("path", "id", "sketch")),
-            pa.ListArray.from_arrays(np.arange(0, batch.num_rows * PIVOTS + 1, PIVOTS, dtype=np.int32), np.stack(alike, 1).ravel()),
-            pa.ListArray.from_arrays(np.arange(0, batch.num_rows * PIVOTS + 1, PIVOTS, dtype=np.int32), np.stack(
-                [pc.fill_null(batch.column(f"pivot{k}").field("id"), 0).to_numpy() for k in range(PIVOTS)], 1).ravel()),
-        ], ["path", "id", "sketch", "alike", "pivots"])
+            *(batch.column(c) for c in ("path", "id", "sketch")), pa.array(alike.sum(axis=1)), pa.array(alike.max(axis=1) < SURE), pa.array(left),
+            pa.ListArray.from_arrays(offsets, others[near]), pa.ListArray.from_arrays(offsets, apart[near]),
+        ], ["path", "id", "sketch", "central", "stays", "left", "near", "alike"])
 
 
 def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +142,7 @@ def _with_pivots(members: DataFrame, choose: list[Column]) -> DataFrame:
     """Members of large nodes with their similarity to the pivots that ``choose`` picks per node."""
     pivots = members.groupBy("path").agg(*(pivot.alias(f"pivot{k}") for k, pivot in enumerate(choose)))
     return members.select("path", "id", "sketch").join(pivots, "path").mapInArrow(
-        _against_pivots, "path bigint, id bigint, sketch binary, alike array<double>, pivots array<bigint>")
+        _against_pivots, "path bigint, id bigint, sketch binary, central double, stays boolean, left boolean, near array<bigint>, alike array<double>")
 
 
 def _candidates(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -154,17 +162,14 @@ def _candidates(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
             break
         # compare with any members first, to find the central ones: a copy is closest to what it was copied from
         by_chance = [F.min_by(F.struct("id", "sketch"), F.xxhash64("id", F.lit(depth * PIVOTS + k))) for k in range(PIVOTS)]
-        placed = _with_pivots(large, by_chance).withColumn(
-            "central", F.aggregate("alike", F.lit(0.0), lambda total, x: total + x))
-        placed = reliable(placed)
+        placed = reliable(_with_pivots(large, by_chance).select("path", "id", "sketch", "central"))
         most_central = [F.max_by(F.struct("id", "sketch"), F.when(F.pmod(F.xxhash64("id"), F.lit(PIVOTS)) == k, F.col("central")))
                         for k in range(PIVOTS)]
         compared = reliable(_with_pivots(placed, most_central))
-        found.append(compared.select(F.col("id").alias("a"), F.inline(F.arrays_zip("pivots", "alike"))).filter(
-            f"alike >= {MAYBE}").toDF("a", "b", "alike"))
+        found.append(compared.select(F.col("id").alias("a"), F.inline(F.arrays_zip("near", "alike"))).toDF("a", "b", "alike"))
         # members that a pivot seems to hold wait for the groups; the others go on without them
-        crowded.append(compared.select("path", "id", "sketch", (F.array_max("alike") >= SURE).alias("left")))
-        below = reliable(compared.filter(F.array_max("alike") < SURE).drop("alike", "pivots").mapInArrow(
+        crowded.append(compared.select("path", "id", "sketch", "left"))
+        below = reliable(compared.filter("stays").select("path", "id", "sketch").mapInArrow(
             _children, "path bigint, id bigint, sketch binary").distinct())
         members = reliable(below.join(below.groupBy("path").count().filter("count > 1"), "path"))
     pairs = reduce(DataFrame.union, found)
@@ -227,22 +232,32 @@ def _compare_in_blocks(members: DataFrame) -> DataFrame:
         .select(F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"), "id", "sketch"))
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in text_slices(texts):
+        items, first = shingle_sets(*word_hashes(data, offsets), SHINGLE_WORDS)
+        yield from np.split(items, first[1:-1])
+
+
+def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of texts whose full shingle sets reach the threshold."""
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column(1)):
-            items, first = shingle_sets(*word_hashes(data, offsets), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(row, end - row), pa.LargeListArray.from_arrays(first, items.view(np.int64)).cast(pa.list_(pa.int64())),
-            ], ["id", "items"])
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            keep = []
+            for mine, other in zip(_sets(part["mine"]), _sets(part["other"])):
+                common = len(np.intersect1d(mine, other, assume_unique=True))
+                keep.append(100 * common >= MIN_PERCENT * (len(mine) + len(other) - common))
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full shingle sets reach the threshold."""
-    left = sets.select(F.col("id").alias("a"), F.col("items").alias("mine"))
-    right = sets.select(F.col("id").alias("b"), F.col("items").alias("other"))
-    common = F.size(F.array_intersect("mine", "other"))
-    return pairs.join(left, "a").join(right, "b").filter(
-        100 * common >= MIN_PERCENT * (F.size("mine") + F.size("other") - common)).select("a", "b")
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs whose full shingle sets reach the threshold. Texts travel rather than sets, which are larger and
+    can't be compressed, and only those of documents in a pair."""
+    pairs = reliable(pairs)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = texts.join(F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids, "doc_id", "left_semi")
+    met = pairs.join(texts.toDF("a", "mine"), "a").join(texts.toDF("b", "other"), "b")
+    return met.select("a", "b", "mine", "other").mapInArrow(_linked, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -265,20 +280,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs, crowded = _candidates(classes)
     pairs = reliable(pairs.filter("a <> b"))
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("id")).distinct()
-    sets = reliable(texts.join(ids, "doc_id", "left_semi").distinct().mapInArrow(_set_rows, "id bigint, items array<bigint>"))
     # most pairs lie inside a group that each member's best pair already holds together
     best = pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b")
-    links = reliable(_confirmed(best, sets))
+    links = reliable(_confirmed(best, texts))
     groups = connected_components(links)
     across = (pairs.join(best, ["a", "b"], "left_anti")
               .join(groups.select(F.col("id").alias("a"), F.col("component").alias("group_a")), "a", "left")
               .join(groups.select(F.col("id").alias("b"), F.col("component").alias("group_b")), "b", "left")
               .filter(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b"))
     across = across.union(_between_groups(crowded, groups, every=False)).distinct()
-    links = reliable(links.union(_confirmed(across, sets)))
+    links = reliable(links.union(_confirmed(across, texts)))
     groups = connected_components(links)
-    last = reliable(_confirmed(_between_groups(crowded, groups, every=True), sets))
+    last = reliable(_confirmed(_between_groups(crowded, groups, every=True), texts))
     if not last.isEmpty():
         groups = connected_components(links.union(last))
     classes = classes.select("n_shingles", "set_key", "id").join(groups, "id", "left")
