@@ -359,8 +359,8 @@ def best_strategy(spark: SparkSession, base: str, out_dir: str | None = None) ->
 def portfolio_strategy_backtest(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """All seven rules with their backtest performance and rank, best first.
 
-    With ``out_dir`` it also writes the best weights, the factor regression, the bootstrap
-    and the stress test as tables of one report folder.
+    It also writes the weights, the factor regression, the bootstrap and the stress test as tables of one
+    report folder: ``out_dir``, by default a new one under the checkpoint root.
     """
     ins = Inputs(spark, base)
     weights = ins.strategy_weights(STRATEGIES)
@@ -369,17 +369,16 @@ def portfolio_strategy_backtest(spark: SparkSession, base: str, out_dir: str | N
     # One row per strategy: the unkeyed window is bounded by the number of rules.
     ranked = perf.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total_return").desc(), "strategy")).cast("int"))
     out = ranked.withColumn("best", F.col("rank") == 1).orderBy("rank")
-    if out_dir:
-        write_tables(
-            {
-                "performance": out,
-                "weights": weights,
-                "factor_regression": factor_regression(spark, base),
-                "bootstrap_sharpe": bootstrap_sharpe(spark, base),
-                "stress_test": stress_test(spark, base),
-            },
-            out_dir,
-        )
+    write_tables(
+        {
+            "performance": out,
+            "weights": weights,
+            "factor_regression": factor_regression(spark, base),
+            "bootstrap_sharpe": bootstrap_sharpe(spark, base),
+            "stress_test": stress_test(spark, base),
+        },
+        out_dir or scratch_path(spark, "strategy-backtest"),
+    )
     return out
 
 

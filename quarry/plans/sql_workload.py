@@ -260,10 +260,10 @@ BATCH_STATEMENTS = [
 
 
 def sql_statement_batch(spark: SparkSession, base: str, statements: Sequence[str] = BATCH_STATEMENTS) -> DataFrame:
-    """Register tables by name, run each statement unchanged, and report its shape or its error.
+    """Register tables by name, run each statement unchanged, and report where its result is and its shape, or its error.
 
     The statements run as they are given (no lower-casing and no splitting inside literals).
-    Each result is a distributed DataFrame; only its row count and its column list come back
+    Each result is written as a table of its own; only its row count and its column list come back
     to the driver.
     """
     from quarry.sources.sql import run_statements

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import text as tx
 from quarry.sources.writers import write_tables
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, scratch_path
 from quarry.tables import load
 
 REVIEW_ORDER = ["url", "position"]
@@ -86,20 +86,22 @@ def top_words_by_score(spark: SparkSession, base: str, k: int = 30) -> DataFrame
 
 
 def review_sentiment_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Extract, score and label reviews; report score shares and top words overall and per score."""
+    """Extract, score and label reviews; report score shares and top words overall and per score.
+
+    Returns the shares. The reviews and the words are tables in ``out_dir``, by default a new folder under the checkpoint root.
+    """
     checkpoint_root(spark)
     scored = score_sentiment(spark, base).checkpoint()
     dist = tx.score_distribution(scored)
-    if out_dir:
-        write_tables(
-            {
-                "reviews": scored.drop("probabilities"),
-                "distribution": dist,
-                "top_words": tx.top_words(scored, "review", REVIEW_ORDER, 20),
-                "top_words_by_score": tx.top_words(scored, "review", REVIEW_ORDER, 30, by=["score"]),
-            },
-            out_dir,
-        )
+    write_tables(
+        {
+            "reviews": scored.drop("probabilities"),
+            "distribution": dist,
+            "top_words": tx.top_words(scored, "review", REVIEW_ORDER, 20),
+            "top_words_by_score": tx.top_words(scored, "review", REVIEW_ORDER, 30, by=["score"]),
+        },
+        out_dir or scratch_path(spark, "review-sentiment"),
+    )
     return dist
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from quarry.plans import accounts, features, portfolio, regression, statements, uploads
+from quarry.plans import accounts, features, portfolio, regression, statements, text_jobs, uploads
 from quarry.session import checkpoint_root
 
 
@@ -14,6 +14,8 @@ from quarry.session import checkpoint_root
     (uploads.ingest_csv_uploads, {}, "csv-uploads", ["rows", "quarantine", "file_types"]),
     (statements.statement_comparison_report, {}, "statement-comparison", ["comparison_report"]),
     (portfolio.best_strategy, {}, "best-strategy", ["best_weights"]),
+    (portfolio.portfolio_strategy_backtest, {}, "strategy-backtest", ["performance", "weights", "factor_regression", "bootstrap_sharpe", "stress_test"]),
+    (text_jobs.review_sentiment_report, {}, "review-sentiment", ["top_words", "top_words_by_score", "reviews", "distribution"]),
     (features.user_segmentation, {}, "user-segments", None),
     (regression.motion_formula_search, {"population": 10, "generations": 1}, "motion-formula", None),
     (regression.perceptron_train_eval, {"epochs": 2}, "perceptron-predictions", None),
