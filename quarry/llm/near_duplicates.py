@@ -5,9 +5,9 @@ chosen minwise values, so that similar sets tend to follow the same paths; the m
 node are compared with one another and links are confirmed on the full shingle sets.
 
 Groups of copies of any size stay cheap. Equal sets are one vertex from the start. In a large node
-every member is first compared with the node's most central members only. Those that seem surely like
-one of them leave the node; what remains is split further. Once the groups are known, those that left
-are compared with all members of their node that are in another group or in none.
+every member is first compared with the node's most central members only. Those that link with one of
+them leave all large nodes; what remains is split further. Once the groups are known, those that left
+are compared with all members of their nodes that are in another group or in none.
 """
 
 from __future__ import annotations
@@ -29,11 +29,11 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 TREES = 5  # each finds a pair at the threshold with probability of about 0.9
 BRANCHES = 2  # chosen coordinates at the root of a tree, and at most below
-SKETCH = 64  # minwise values kept per document, one byte each
+SKETCH = 192  # minwise values kept per document, one byte each
 LEAF = 64  # members compared exhaustively
 BLOCK = 256  # members of a large node that are compared with as many others at a time
 PIVOTS = 8
-MAYBE, SURE = 0.53, 0.82  # estimated similarity: 4 deviations under the threshold, 1.3 above it
+MAYBE = 0.625  # estimated similarity: 4 deviations under the threshold
 MAX_DEPTH = 12
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**63, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -95,10 +95,9 @@ def _compare(nodes: pa.Table) -> Iterator[pa.RecordBatch]:
 
 
 def _against_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Estimated similarity of each member of a large node to the node's pivots.
+    """Similarity of each member of a large node to the node's pivots, by their sketches.
 
-    ``central`` is the sum. A pivot has met all members here and so need not go on (``stays`` is false), nor need a member that
-    another pivot seems to hold (``left``), which is paired with the most similar one only.
+    ``central`` is the sum, ``near`` the other pivots that may be alike, best first. A pivot has met all members here.
     """
     for batch in batches:
         sketch = _sketches(batch.column("sketch"))
@@ -110,13 +109,13 @@ def _against_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             others.append(pc.fill_null(pivot.field("id"), 0).to_numpy())
         alike, others = np.stack(alike, 1), np.stack(others, 1)
         apart = np.where(others == ids[:, None], 0, alike)
-        left = apart.max(axis=1) >= SURE
-        near = np.where(left[:, None], np.arange(PIVOTS) == apart.argmax(axis=1)[:, None], apart >= MAYBE)
-        offsets = np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32)
+        order = np.argsort(-apart, axis=1, kind="stable")
+        apart, near = np.take_along_axis(apart, order, axis=1), np.take_along_axis(others, order, axis=1)
+        offsets = np.concatenate([[0], (apart >= MAYBE).sum(axis=1).cumsum()]).astype(np.int32)
         yield pa.RecordBatch.from_arrays([
-            *(batch.column(c) for c in ("path", "id", "sketch")), pa.array(alike.sum(axis=1)), pa.array(alike.max(axis=1) < SURE), pa.array(left),
-            pa.ListArray.from_arrays(offsets, others[near]), pa.ListArray.from_arrays(offsets, apart[near]),
-        ], ["path", "id", "sketch", "central", "stays", "left", "near", "alike"])
+            *(batch.column(c) for c in ("path", "id", "sketch")), pa.array(alike.sum(axis=1)), pa.array((others == ids[:, None]).any(axis=1)),
+            pa.ListArray.from_arrays(offsets, near[apart >= MAYBE]), pa.ListArray.from_arrays(offsets, apart[apart >= MAYBE]),
+        ], ["path", "id", "sketch", "central", "pivot", "near", "alike"])
 
 
 def _children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,16 +141,16 @@ def _with_pivots(members: DataFrame, choose: list[Column]) -> DataFrame:
     """Members of large nodes with their similarity to the pivots that ``choose`` picks per node."""
     pivots = members.groupBy("path").agg(*(pivot.alias(f"pivot{k}") for k, pivot in enumerate(choose)))
     return members.select("path", "id", "sketch").join(pivots, "path").mapInArrow(
-        _against_pivots, "path bigint, id bigint, sketch binary, central double, stays boolean, left boolean, near array<bigint>, alike array<double>")
+        _against_pivots, "path bigint, id bigint, sketch binary, central double, pivot boolean, near array<bigint>, alike array<double>")
 
 
-def _candidates(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs of documents whose sketches look similar, from all nodes of the forest, and the members
-    of its large nodes; those that ``left`` one were compared with its pivots only."""
+def _candidates(vertices: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Pairs of documents whose sketches look similar, from all nodes of the forest; the members of its large
+    nodes; and links of those that ``left`` such nodes after they were compared with the pivots only."""
     nodes = vertices.select(F.explode("paths").alias("path"), "id")
     shared = nodes.groupBy("path").count().filter("count > 1")
     members = reliable(nodes.join(shared, "path").join(vertices.select("id", "sketch"), "id"))
-    found, crowded = [], [members.select("path", "id", "sketch", F.lit(False).alias("left")).limit(0)]
+    found, links, crowded = [], [vertices.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)], [members.select("path", "id", "sketch", F.lit(False).alias("left")).limit(0)]
     for depth in range(MAX_DEPTH + 1):
         found.append(_compare_nodes(members.filter(F.col("count") <= LEAF).select("path", "id", "sketch")))
         large = members.filter(F.col("count") > LEAF).drop("count")
@@ -166,15 +165,18 @@ def _candidates(vertices: DataFrame) -> tuple[DataFrame, DataFrame]:
         most_central = [F.max_by(F.struct("id", "sketch"), F.when(F.pmod(F.xxhash64("id"), F.lit(PIVOTS)) == k, F.col("central")))
                         for k in range(PIVOTS)]
         compared = reliable(_with_pivots(placed, most_central))
-        found.append(compared.select(F.col("id").alias("a"), F.inline(F.arrays_zip("near", "alike"))).toDF("a", "b", "alike"))
-        # members that a pivot seems to hold wait for the groups; the others go on without them
+        # members that link with their best pivot wait for the groups; the others go on without them
+        closest = compared.filter("size(near) > 0").groupBy(F.col("id").alias("a")).agg(F.max_by(F.col("near")[0], F.col("alike")[0]).alias("b"))
+        links.append(reliable(_confirmed(closest, texts)))
+        compared = reliable(compared.join(links[-1].select(F.col("a").alias("id"), F.lit(True).alias("left")), "id", "left").fillna(False, ["left"]))
         crowded.append(compared.select("path", "id", "sketch", "left"))
-        below = reliable(compared.filter("stays").select("path", "id", "sketch").mapInArrow(
+        found.append(compared.filter("not left").select(F.col("id").alias("a"), F.inline(F.arrays_zip("near", "alike"))).toDF("a", "b", "alike"))
+        below = reliable(compared.filter("not left and not pivot").select("path", "id", "sketch").mapInArrow(
             _children, "path bigint, id bigint, sketch binary").distinct())
         members = reliable(below.join(below.groupBy("path").count().filter("count > 1"), "path"))
     pairs = reduce(DataFrame.union, found)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").groupBy("a", "b").agg(F.max("alike").alias("alike"))
-    return pairs, reduce(DataFrame.union, crowded)
+    return pairs, reduce(DataFrame.union, crowded), reduce(DataFrame.union, links)
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
@@ -277,12 +279,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = described.filter("doc_id is not null and n_shingles > 0")
     classes = reliable(named.groupBy("n_shingles", "set_key").agg(
         F.min("doc_id").alias("id"), F.any_value("paths").alias("paths"), F.any_value("sketch").alias("sketch")))
-    pairs, crowded = _candidates(classes)
+    pairs, crowded, held = _candidates(classes, texts)
     pairs = reliable(pairs.filter("a <> b"))
 
     # most pairs lie inside a group that each member's best pair already holds together
     best = pairs.groupBy("b").agg(F.max_by("a", "alike").alias("a")).select("a", "b")
-    links = reliable(_confirmed(best, texts))
+    links = reliable(_confirmed(best, texts).union(held))
     groups = connected_components(links)
     across = (pairs.join(best, ["a", "b"], "left_anti")
               .join(groups.select(F.col("id").alias("a"), F.col("component").alias("group_a")), "a", "left")
