@@ -150,7 +150,8 @@ def _candidates(vertices: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataF
     nodes = vertices.select(F.explode("paths").alias("path"), "id")
     shared = nodes.groupBy("path").count().filter("count > 1")
     members = reliable(nodes.join(shared, "path").join(vertices.select("id", "sketch"), "id"))
-    found, links, crowded = [], [vertices.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)], [members.select("path", "id", "sketch", F.lit(False).alias("left")).limit(0)]
+    found = []
+    links, crowded = vertices.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0), members.select("path", "id", "sketch", F.lit(False).alias("left")).limit(0)
     for depth in range(MAX_DEPTH + 1):
         found.append(_compare_nodes(members.filter(F.col("count") <= LEAF).select("path", "id", "sketch")))
         large = members.filter(F.col("count") > LEAF).drop("count")
@@ -165,18 +166,19 @@ def _candidates(vertices: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataF
         most_central = [F.max_by(F.struct("id", "sketch"), F.when(F.pmod(F.xxhash64("id"), F.lit(PIVOTS)) == k, F.col("central")))
                         for k in range(PIVOTS)]
         compared = reliable(_with_pivots(placed, most_central))
-        # members that link with their best pivot wait for the groups; the others go on without them
-        closest = compared.filter("size(near) > 0").groupBy(F.col("id").alias("a")).agg(F.max_by(F.col("near")[0], F.col("alike")[0]).alias("b"))
-        links.append(reliable(_confirmed(closest, texts)))
-        compared = reliable(compared.join(links[-1].select(F.col("a").alias("id"), F.lit(True).alias("left")), "id", "left").fillna(False, ["left"]))
-        crowded.append(compared.select("path", "id", "sketch", "left"))
-        found.append(compared.filter("not left").select(F.col("id").alias("a"), F.inline(F.arrays_zip("near", "alike"))).toDF("a", "b", "alike"))
-        below = reliable(compared.filter("not left and not pivot").select("path", "id", "sketch").mapInArrow(
+        if depth == 0:  # all large groups meet here: members that link with their best pivot wait for the groups
+            closest = compared.filter("size(near) > 0").groupBy(F.col("id").alias("a")).agg(F.max_by(F.col("near")[0], F.col("alike")[0]).alias("b"))
+            links = reliable(_confirmed(closest, texts))
+            compared = reliable(compared.join(links.select(F.col("a").alias("id"), F.lit(True).alias("left")), "id", "left").fillna(False, ["left"]))
+            crowded = compared.select("path", "id", "sketch", "left")
+            compared = compared.filter("not left")
+        found.append(compared.select(F.col("id").alias("a"), F.inline(F.arrays_zip("near", "alike"))).toDF("a", "b", "alike"))
+        below = reliable(compared.filter("not pivot").select("path", "id", "sketch").mapInArrow(
             _children, "path bigint, id bigint, sketch binary").distinct())
         members = reliable(below.join(below.groupBy("path").count().filter("count > 1"), "path"))
     pairs = reduce(DataFrame.union, found)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "alike").groupBy("a", "b").agg(F.max("alike").alias("alike"))
-    return pairs, reduce(DataFrame.union, crowded), reduce(DataFrame.union, links)
+    return pairs, crowded, links
 
 
 def _compare_blocks(batches: Iterator[pa.RecordBatch], every: bool) -> Iterator[pa.RecordBatch]:
