@@ -1,5 +1,5 @@
 """Feature engineering as DataFrame operators: imputation and scaling, indicators, TF-IDF,
-vector assembly, truncated SVD, text embedding and seeded splits.
+vector assembly, text embedding and seeded splits.
 
 Fitted parameters (medians, means, category lists, the vocabulary) are model-sized. They are
 computed by Spark aggregates and applied as literals or broadcast tables.
@@ -123,41 +123,6 @@ def hash_split(df: DataFrame, key: str, fraction: float = 0.8, seed: int = 42,
     return F.when(h / F.lit(2.0**32) < F.lit(fraction), F.lit(train)).otherwise(F.lit(test))
 
 
-def truncated_svd(weights: DataFrame, key: str, k: int = 50) -> DataFrame:
-    """Project the sparse matrix ``(key, term, weight)`` onto its top ``k`` right singular vectors.
-
-    The SVD is MLlib's distributed ``IndexedRowMatrix.computeSVD`` (Lanczos over distributed
-    products). ``V`` has vocabulary x k entries and is the only part brought to the driver.
-    Each singular vector is signed so that its largest-magnitude entry is positive, then
-    every row is multiplied by ``V``, without centring. ``k`` is clamped to
-    ``max(2, min(rows, terms) - 1)``.
-    """
-    from pyspark.mllib.linalg import Matrices
-    from pyspark.mllib.linalg import Vectors as MV
-    from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
-
-    # One row per vocabulary term: bounded by the vocabulary size.
-    vocab = weights.select("term").distinct().withColumn("j", F.row_number().over(Window.orderBy("term")) - 1)
-    n_terms = vocab.count()
-    rows = weights.join(F.broadcast(vocab), "term").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("j", "weight"))).alias("entries")
-    )
-    n_rows = rows.count()
-    k = min(k, max(2, min(n_rows, n_terms) - 1))
-    k = min(k, n_terms)
-    rdd = rows.rdd.map(lambda r: IndexedRow(r[0], MV.sparse(n_terms, [e[0] for e in r[1]], [e[1] for e in r[1]])))
-    mat = IndexedRowMatrix(rdd, numRows=0, numCols=n_terms)
-    svd = mat.computeSVD(k, computeU=False, rCond=1e-12)
-    V = svd.V.toArray()
-    signs = np.sign(V[np.argmax(np.abs(V), axis=0), np.arange(V.shape[1])])
-    signs[signs == 0] = 1.0
-    V = V * signs
-    proj = mat.multiply(Matrices.dense(V.shape[0], V.shape[1], V.flatten(order="F").tolist()))
-    spark = weights.sparkSession
-    out = proj.rows.map(lambda r: (int(r.index), [float(x) for x in r.vector.toArray()]))
-    return spark.createDataFrame(out, T.StructType([T.StructField(key, T.LongType()), T.StructField("components", T.ArrayType(T.DoubleType()))]))
-
-
 def hashed_ngram_encoder(dim: int = 64, ngram: int = 3) -> Callable[[pd.Series], np.ndarray]:
     """A deterministic stand-in sentence encoder: hashed character n-grams, L2-normalised.
 
