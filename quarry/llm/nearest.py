@@ -3,7 +3,8 @@
 Vectors are rotated at random, so that any few of their dimensions tell about the whole. Within each
 probed list the dimensions are read a block of columns at a time; after each block a hypothesis test
 abandons the candidates that almost surely can't reach a query's best ones. Survivors are scored
-exactly on the original vectors.
+exactly on the original vectors. A query looks into its few best lists first; what it finds there is the
+bar for all others, which are skipped if no member can reach it.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from pyspark.sql import DataFrame, Window, functions as F
 from quarry.session import reliable
 
 SAMPLE = 20_000  # vectors that the lists' centres are fitted on
-PER_LIST = 400  # vectors aimed at per list
-MAX_LISTS = 4096
+MAX_LISTS = 4096  # there are half as many lists as the root of the number of vectors, up to this
+FIRST = 4  # lists a query looks into to set its bar
 FOUND = 0.96  # share of the true neighbours that the probed lists must hold, in the sample
 BLOCK = 2048  # vectors of a list, or queries, that a task compares at once
 COLUMNS = 16
-SLACK = 2.1  # deviations that a partial distance may lie above a candidate's true one
+SLACK = 3.0  # deviations that a partial distance may lie above a candidate's true one
 
 
 def rotation(size: int) -> np.ndarray:
@@ -54,42 +55,47 @@ def _probes(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
     return int(np.quantile(np.take_along_axis(turn, own[near], axis=1), FOUND)) + 1
 
 
-def scan(queries: np.ndarray, vectors: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and vector rows that may be among a query's ``k`` largest inner products."""
+def scan(queries: np.ndarray, vectors: np.ndarray, bars: np.ndarray, turn: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and vector rows that may be among a query's ``k`` largest inner products and reach its bar."""
     if len(vectors) <= 2 * k:
         return tuple(a.ravel() for a in np.indices((len(queries), len(vectors))))
     q, x = queries @ turn, vectors @ turn
-    # each query must beat the k-th best of an even sample of the candidates
+    # each query must also beat the k-th best of an even sample of the candidates
     seen = np.linspace(0, len(x) - 1, min(len(x), 16 * k)).astype(int)
-    reach = np.partition(q @ x[seen].T, -k, axis=1)[:, -k]
+    reach = np.maximum(bars, np.partition(q @ x[seen].T, -k, axis=1)[:, -k])
     far = np.maximum((q**2).sum(1)[:, None] + (x**2).sum(1)[None] - 2 * reach[:, None], 0)  # squared distance allowed
-    size = q.shape[1]
-    at = min(COLUMNS, size)
-    part = (q[:, :at]**2).sum(1)[:, None] + (x[:, :at]**2).sum(1)[None] - 2 * q[:, :at] @ x[:, :at].T
-    rows, columns = np.nonzero(part * (size / at) <= far * (1 + SLACK / math.sqrt(at)) ** 2 + 1e-9)
-    part, far = part[rows, columns], far[rows, columns]
-    while at < size:
+    size, part, rows, columns = q.shape[1], np.zeros_like(far), None, None
+    for at in range(0, size, COLUMNS):
         upto = min(at + COLUMNS, size)
-        part = part + ((q[rows, at:upto] - x[columns, at:upto]) ** 2).sum(1)
-        at = upto
-        slack = (1 + SLACK / math.sqrt(at)) ** 2 if at < size else 1 + 1e-9
-        alive = part * (size / at) <= far * slack + 1e-9
-        rows, columns, part, far = rows[alive], columns[alive], part[alive], far[alive]
+        a, b = q[:, at:upto], x[:, at:upto]
+        if rows is None:
+            part += (a**2).sum(1)[:, None] + (b**2).sum(1)[None] - 2 * a @ b.T
+        else:
+            part += ((a[rows] - b[columns]) ** 2).sum(1)
+        # the share of a squared distance that falls on some rotated dimensions follows a beta distribution
+        deviation = math.sqrt(2 * (size - upto) / (upto * (size + 2)))
+        alive = part * (size / upto) <= far * (1 + SLACK * deviation + 1e-9) + 1e-9
+        if rows is not None:
+            rows, columns, part, far = rows[alive], columns[alive], part[alive], far[alive]
+        elif upto == size or alive.mean() < 0.1:  # few are left: go on pair by pair
+            rows, columns = np.nonzero(alive)
+            part, far = part[rows, columns], far[rows, columns]
     return rows, columns
 
 
 def _search(queries: DataFrame, vectors: DataFrame, size: int, k: int) -> DataFrame:
-    """The ``k`` best of each pair of a query block and a vector block of the same list, then of all."""
+    """What reaches a query's ``bar`` among the ``k`` best of each pair of a query block and a vector block of the same list."""
     turn = rotation(size)
 
     def compare(key: tuple, qs: pd.DataFrame, xs: pd.DataFrame) -> pd.DataFrame:
         if qs.empty or xs.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         q, x = np.stack(qs["vector"]), np.stack(xs["vector"])
-        rows, columns = scan(q, x, turn, k + 1)
+        bars = qs["bar"].to_numpy()
+        rows, columns = scan(q, x, bars, turn, k + 1)
         found = pd.DataFrame({"query_id": qs["query_id"].to_numpy()[rows], "vec_id": xs["vec_id"].to_numpy()[columns],
                               "score": (q[rows] * x[columns]).sum(axis=1)})
-        found = found[found["query_id"] != found["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        found = found[(found["query_id"] != found["vec_id"]) & (found["score"] >= bars[rows])].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
         return found.groupby("query_id").head(k)
 
     blocks = lambda table: table.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
@@ -99,8 +105,11 @@ def _search(queries: DataFrame, vectors: DataFrame, size: int, k: int) -> DataFr
     qs = queries.join(both, "list").withColumn("bq", F.pmod(F.xxhash64("query_id"), "nq")).withColumn("bx", each("nx"))
     xs = vectors.join(both, "list").withColumn("bx", F.pmod(F.xxhash64("vec_id"), "nx")).withColumn("bq", each("nq"))
     keys = [F.col("list"), F.col("bq").cast("int").alias("bq"), F.col("bx").cast("int").alias("bx")]
-    found = qs.select(*keys, "query_id", "vector").groupBy("list", "bq", "bx").cogroup(
+    return qs.select(*keys, "query_id", "vector", "bar").groupBy("list", "bq", "bx").cogroup(
         xs.select(*keys, "vec_id", "vector").groupBy("list", "bq", "bx")).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
@@ -125,31 +134,52 @@ def nearest_neighbours(vectors: DataFrame, query_rule: str, k: int = 20, id_col:
         return vectors.sparkSession.createDataFrame([], empty)
     size, total = sizes[0]
     table = table.filter(F.size("vector") == size)
-    lists = max(1, min(MAX_LISTS, total // PER_LIST))
+    lists = max(1, min(MAX_LISTS, math.isqrt(total) // 2))
     chance = F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(1_000_000)) < min(1.0, SAMPLE / total) * 1_000_000
     sample = [r[0] for r in table.filter(chance).select("vector").collect()] if lists > 1 else []
     centres = _centres(np.array(sample), lists) if sample else np.zeros((1, size))
     probes = _probes(np.array(sample), centres, k) if sample else 1
 
-    def nearest_lists(n: int, by_distance: bool):
-        def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def own_list(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                x = np.stack(batch["vector"])
+                own = (x @ centres.T - (centres**2).sum(1) / 2).argmax(1)
+                yield batch.assign(list=own.astype(np.int32), far=np.linalg.norm(x - centres[own], axis=1))
+
+    indexed = reliable(table.mapInPandas(own_list, "vec_id long, vector array<double>, list int, far double"))
+    radii = np.zeros(len(centres))
+    for own, far in indexed.groupBy("list").agg(F.max("far")).collect():  # a row per list
+        radii[own] = far
+    indexed = indexed.drop("far")
+
+    def looking(some: DataFrame, first: int, last: int) -> DataFrame:
+        """A row for each list that a query looks into: its ``first`` to ``last`` best, if a member can reach its bar."""
+        def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 if len(batch):
-                    near = np.stack(batch["vector"]) @ centres.T - (centres**2).sum(1) / 2 * by_distance
-                    yield batch.assign(lists=list(np.argsort(-near, axis=1, kind="stable")[:, :n].astype(np.int32)))
-        return place
-
-    schema = "vec_id long, vector array<double>, lists array<int>"
-    indexed = reliable(table.mapInPandas(nearest_lists(1, True), schema).select("vec_id", "vector", F.col("lists")[0].alias("list")))
-    queries = table.filter(query_rule)
-    looking = lambda some, n: some.mapInPandas(nearest_lists(n, False), schema).select(
-        F.col("vec_id").alias("query_id"), "vector", F.explode("lists").alias("list"))
-    found = _search(looking(queries, probes), indexed, size, k)
-    if probes == len(centres):
+                    q = np.stack(batch["vector"])
+                    near = q @ centres.T
+                    most = near + np.linalg.norm(q, axis=1)[:, None] * radii * (1 + 1e-9) + 1e-9
+                    order = np.argsort(-near, axis=1, kind="stable")[:, first:last].astype(np.int32)
+                    open_ones = np.take_along_axis(most, order, axis=1) >= batch["bar"].to_numpy()[:, None]
+                    yield batch.assign(lists=[o[m] for o, m in zip(order, open_ones)])
+
+        chosen = some.select("vec_id", "vector", "bar").mapInPandas(choose, "vec_id long, vector array<double>, bar double, lists array<int>")
+        return chosen.select(F.col("vec_id").alias("query_id"), "vector", "bar", F.explode("lists").alias("list"))
+
+    no_bar = F.lit(float("-inf"))
+    queries = table.filter(query_rule).withColumn("bar", no_bar)
+    found = _best(_search(looking(queries, 0, FIRST), indexed, size, k), k)
+    if len(centres) <= FIRST:
         return found
-    found = reliable(found)
+    found = reliable(found).drop("rank")
+    bars = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).otherwise(no_bar).alias("bar"))
+    barred = queries.drop("bar").join(bars.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").fillna(float("-inf"), "bar")
+    found = reliable(_best(found.union(_search(looking(barred, FIRST, probes), indexed, size, k)), k))
     full = found.groupBy("query_id").count().filter(F.col("count") >= min(k, total - 1)).select(F.col("query_id").alias("vec_id"))
     short = reliable(queries.join(full, "vec_id", "left_anti"))
     if short.isEmpty():
         return found
-    return found.join(full.toDF("query_id"), "query_id", "left_semi").union(_search(looking(short, len(centres)), indexed, size, k))
+    rest = _best(_search(looking(short, 0, len(centres)), indexed, size, k), k)
+    return found.join(full.toDF("query_id"), "query_id", "left_semi").select(rest.columns).union(rest)

@@ -54,7 +54,6 @@ def test_conversations_read_back(spark):
 
 
 def test_neighbours_against_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "PER_LIST", 50)
     monkeypatch.setattr(nearest, "BLOCK", 64)
     rng = np.random.default_rng(0)
     vectors = np.round(rng.normal(size=(12, 24))[rng.integers(0, 12, 900)] + rng.normal(size=(900, 24)) / 2, 3)
