@@ -1,5 +1,6 @@
 """The review selector cascade on made-up pages (all markup below is invented for the test)."""
 
+from quarry.operators import text
 from quarry.operators.html_reviews import extract
 
 
@@ -31,3 +32,12 @@ def test_stage_b_only_when_stage_a_finds_nothing():
 def test_pages_without_reviews_and_null_html():
     assert extract("<html><body><p>nothing here</p></body></html>") == []
     assert extract(None) == []
+
+
+def test_pages_reach_python_a_few_at_a_time(spark):
+    """Arrow batches would hold thousands of whole pages in a worker's memory."""
+    pages = spark.createDataFrame([("u", 1, '<p class="review">fine</p>'), ("v", 1, None)], "url string, page int, html string")
+    found = text.extract_reviews(pages)
+    assert [tuple(r) for r in found.collect()] == [("u", 1, 1, "fine")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
