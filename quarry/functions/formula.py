@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -99,7 +100,11 @@ def evaluate(n: Node, cols: dict[str, np.ndarray], rows: int) -> np.ndarray:
         return cols[n.name]
     if n.op == "const":
         return np.full(rows, n.value)
-    a = [evaluate(c, cols, rows) for c in n.children]
+    return apply(n, [evaluate(c, cols, rows) for c in n.children])
+
+
+def apply(n: Node, a: list[np.ndarray]) -> np.ndarray:
+    """The operator at the top of a tree, given the values of its children."""
     with np.errstate(all="ignore"):
         if n.op == "add":
             return a[0] + a[1]
@@ -121,6 +126,39 @@ def evaluate(n: Node, cols: dict[str, np.ndarray], rows: int) -> np.ndarray:
     raise ValueError(f"unknown operator {n.op!r}")
 
 
+def evaluate_all(trees: list[Node], cols: dict[str, np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """The values of every tree in turn, as :func:`evaluate` gives them. Parts that trees share are
+    computed once, and kept until the last tree that needs them."""
+    numbers: dict[tuple, int] = {}
+    steps: list[tuple[Node, list[int]]] = []
+    uses: list[int] = []
+
+    def number(n: Node) -> int:
+        parts = [number(c) for c in n.children]
+        at = numbers.setdefault((n.op, n.name, repr(n.value), *parts), len(steps))
+        if at == len(steps):
+            steps.append((n, parts))
+            uses.append(0)
+            for p in parts:
+                uses[p] += 1
+        return at
+
+    tops = [number(t) for t in trees]
+    for t in tops:
+        uses[t] += 1
+    values: dict[int, np.ndarray] = {}
+
+    def take(at: int) -> np.ndarray:
+        if at not in values:
+            n, parts = steps[at]
+            values[at] = apply(n, [take(p) for p in parts]) if parts else evaluate(n, cols, rows)
+        uses[at] -= 1
+        return values[at] if uses[at] else values.pop(at)
+
+    for t in tops:
+        yield take(t)
+
+
 def random_tree(rng: random.Random, variables: list[str], depth: int, full: bool = False,
                 const_range: tuple[float, float] = (-5.0, 5.0)) -> Node:
     """A random tree of at most ``depth`` levels (grow or full method)."""
