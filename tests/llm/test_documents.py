@@ -100,7 +100,7 @@ def test_repeated_lines_equal_all_pairs(spark):
         k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
         return a[k + 1:] == b[k + 1:] or a[k:] == b[k + 1:] or a[k + 1:] == b[k:]
 
-    places = sorted(((i is not None, i or 0), k, x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if len(x) >= line_duplicates.MIN_CHARS)
+    places = sorted(((i is not None, i or 0), k, x) for i, t in rows for k, x in enumerate((t or "").split("\n")) if x)
     expected = {}
     for at, (i, k, line) in enumerate(places):
         expected.setdefault(i, [])
@@ -114,6 +114,23 @@ def test_repeated_lines_equal_all_pairs(spark):
     assert texts[20] == "\n".join([near[3], *rows[12][1].split("\n")[4:]])
 
 
+def test_short_lines_that_repeat_are_found_but_stay(spark):
+    rng = random.Random(3)
+    lines = ["".join(rng.choices("ab é", k=rng.randint(1, 16))).strip() for _ in range(150)]
+    lines = [*filter(None, lines), "abcdefghijkl", "abcdefghijklm", "bcdefghijkl", "abcdefghijXl", "abcdefgXijklm"]
+
+    def within_one_edit(a, b):
+        a, b = sorted((a, b), key=len)
+        k = next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+        return a[k:] == b[k + 1:] or a[k + 1:] == b[k + 1:] and len(a) == len(b)
+
+    docs = make(spark, list(enumerate(lines)))
+    found = {r.doc_id: (bool(r.repeats), r.n_links) for r in line_duplicates.repeated_lines(docs).collect()}
+    assert found == {k: (any(within_one_edit(a, b) for b in lines[:k]), len({b for b in lines if b != a and within_one_edit(a, b)}))
+                     for k, a in enumerate(lines)}
+    assert sorted(r.text for r in line_duplicates.without_repeated_lines(docs).collect()) == sorted(lines)
+
+
 def test_contamination_equals_brute_force(spark):
     item = "Alpha beta, gamma delta epsilon zeta eta theta iota kappa lambda mu"
     benchmark = spark.createDataFrame([(1, item), (2, "tiny item"), (10, None), (11, "!!"), (3, item), (None, "nameless words here")], "item_id bigint, text string")
