@@ -9,6 +9,7 @@ clusters, which has fewer than two nodes for each ``min_size`` points.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -16,19 +17,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from quarry.operators.cells import PER_CELL, Cells, cells, distances, knn
+from quarry.operators.cells import PER_CELL, Cells, cells, distances, knn, look_into, spread
 from quarry.operators.ordering import ranked
 from quarry.session import reliable
 
 CHUNK = 1_000_000  # joins read at once
+CUTS = 1024  # longest edges of the spanning trees of cells that are cut
 NEAREST = 1e-9  # distances below this count as this, so that densities stay finite
 
 
-def spanning_tree(x: np.ndarray, core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Edges (ends and lengths) of a minimum spanning tree under the reachability distance."""
+def spanning_tree(x: np.ndarray, core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Edges (ends and lengths) of a minimum spanning tree under the reachability distance, and for the second end of each
+    the longest edge on its way to the first point."""
     n = len(x)
     near, length = np.zeros(n, int), np.full(n, np.inf)
-    left = np.ones(n, bool)
+    left, wide = np.ones(n, bool), np.zeros(n)
     a, b, lengths = np.zeros(n - 1, int), np.zeros(n - 1, int), np.zeros(n - 1)
     at = 0
     for step in range(n - 1):
@@ -38,15 +41,54 @@ def spanning_tree(x: np.ndarray, core: np.ndarray) -> tuple[np.ndarray, np.ndarr
         near[closer], length[closer] = at, reach[closer]
         at = int(np.where(left, length, np.inf).argmin())
         a[step], b[step], lengths[step] = near[at], at, length[at]
-    return a, b, lengths
+        wide[at] = max(wide[near[at]], length[at])
+    return a, b, lengths, wide[b]
+
+
+def _tree(rows: pd.DataFrame) -> pd.DataFrame:
+    """The points of a cell, each after the one that its edge leads to."""
+    a, b, length, _ = spanning_tree(np.stack(rows["x"]), rows["core"].to_numpy())
+    order, step = np.concatenate([[0], b]), np.zeros(len(rows), int)
+    step[order] = np.arange(len(rows))
+    return rows.iloc[order].assign(step=np.arange(len(rows)), to=np.concatenate([[0], step[a]]), a=rows["id"].to_numpy()[np.concatenate([[0], a])],
+                                   length=np.concatenate([[0.0], length]))[["cell", "id", "x", "core", "step", "to", "a", "length"]]
+
+
+def _pieces(rows: pd.DataFrame, longest: float) -> pd.DataFrame:
+    """Cut the edges of a cell's tree over ``longest``. Each point gets the ``first`` point of its piece and the longest edge on the way there."""
+    rows = rows.sort_values("step")
+    to, length, ids = rows["to"].to_numpy(), rows["length"].to_numpy(), rows["id"].to_numpy()
+    first, wide = np.arange(len(rows)), np.zeros(len(rows))
+    for k in range(1, len(rows)):
+        if length[k] <= longest:
+            first[k], wide[k] = first[to[k]], max(wide[to[k]], length[k])
+    return rows.assign(first=ids[first], wide=wide)[["cell", "first", "id", "x", "core", "wide"]]
+
 
+def _across(rows: pd.DataFrame) -> pd.DataFrame:
+    """The edges between two cells in a spanning tree of some of their points."""
+    home, ids = rows["home"].to_numpy(), rows["id"].to_numpy()
+    if (home == home[0]).all():
+        return pd.DataFrame({"a": [], "b": [], "length": []})
+    a, b, length, _ = spanning_tree(np.stack(rows["x"]), rows["core"].to_numpy())
+    keep = home[a] != home[b]
+    return pd.DataFrame({"a": ids[a[keep]], "b": ids[b[keep]], "length": length[keep]})
 
-def _edges(rows: pd.DataFrame, across: bool) -> pd.DataFrame:
-    """Spanning tree of some points; only the edges between two cells if ``across``."""
-    a, b, length = spanning_tree(np.stack(rows["x"]), rows["core"].to_numpy())
-    cell, ids = rows["cell"].to_numpy(), rows["id"].to_numpy()
-    keep = cell[a] != cell[b] if across else np.ones(len(a), bool)
-    return pd.DataFrame({"cell": cell[a[keep]], "a": ids[a[keep]], "b": ids[b[keep]], "length": length[keep]})
+
+def _ways_in(of: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
+    """For each row of ``of`` the edge by which it gets to the first point of a cell over the shortest longest edge, ``through``,
+    if that is under its ``bound``."""
+    found = [pd.DataFrame({"home": [], "to": [], "a": [], "b": [], "length": [], "through": []})]
+    if len(among):
+        x, core, wide, ids = np.stack(among["x"]), among["core"].to_numpy(), among["wide"].to_numpy(), among["id"].to_numpy()
+        for at in range(0, len(of), 500):
+            part = of.iloc[at:at + 500]
+            length = np.maximum(np.maximum(distances(np.stack(part["x"]), x), core), part["core"].to_numpy()[:, None])
+            through = np.maximum(length, wide)
+            row, best = np.arange(len(part)), through.argmin(1)
+            part = part.assign(a=part["id"], b=ids[best], length=length[row, best], through=through[row, best])
+            found.append(part.loc[part["through"] < part["bound"], ["home", "to", "a", "b", "length", "through"]])
+    return pd.concat(found[1:] or found)
 
 
 def _widest_steps(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
@@ -69,33 +111,66 @@ def _widest_steps(lengths: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]
 
 def joining_pairs(grouped: Cells, points: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` and their reachability distance ``length`` that connect the same points below every distance as all
-    pairs do. ``points`` are those of ``grouped`` with ``core``, their distance to ``min_samples`` others."""
-    key_type = dict(points.dtypes)["id"]
-    schema = f"cell bigint, a {key_type}, b {key_type}, length double"
-    within = reliable(points.groupBy("cell").applyInPandas(lambda rows: _edges(rows, False), schema))
-    # One member of each cell stands for it. Cells are connected no later than their members and these two are.
-    n = len(grouped.pivots)
-    standing = points.groupBy("cell").agg(F.min_by(F.struct("id", "x", "core"), "id").alias("p"), F.min("core").alias("low")).collect()
-    standing = {row.cell: row for row in standing}
-    used = sorted(standing)
-    x, core = np.array([standing[c].p.x for c in used]), np.array([standing[c].p.core for c in used])
-    inner = dict(within.groupBy("cell").agg(F.max("length")).collect())
-    inner = np.array([inner.get(c, 0.0) for c in used])
+    pairs do. ``points`` are those of ``grouped`` with ``core``, their distance to ``min_samples`` others.
+
+    Cells are cut into pieces where their spanning trees have the longest edges. In its piece a point is connected with the
+    first point, and the first points of all pieces with one another. A pair across two pieces is left out if these
+    ways have no longer edge. What remains are a point's best way into another piece, and pairs shorter than the ways of both
+    points within their pieces.
+    """
+    spark, key_type = points.sparkSession, dict(points.dtypes)["id"]
+    trees = reliable(spread(points, "cell").groupBy("cell").applyInPandas(
+        _tree, f"cell bigint, id {key_type}, x array<double>, core double, step bigint, to bigint, a {key_type}, length double"))
+    pairs = trees.filter("step > 0").selectExpr("a", "id as b", "length")
+    cut = pairs.orderBy(F.desc("length")).limit(CUTS + 1).agg(F.min("length")).first()[0] or 0.0
+    pieces = reliable(spread(trees, "cell").groupBy("cell").applyInPandas(
+        lambda rows: _pieces(rows, cut), f"cell bigint, first {key_type}, id {key_type}, x array<double>, core double, wide double"))
+    corners = [F.array(*(side(F.col("x")[k]) for k in range(grouped.pivots.shape[1]))).alias(name) for name, side in (("least", F.min), ("most", F.max))]
+    used = pieces.groupBy("cell", "first").agg(F.min_by(F.struct("x", "core"), F.col("id") != F.col("first")).alias("start"),
+                                               F.min("core").alias("low"), F.max("wide").alias("wide"), *corners).orderBy("first").collect()
+    x, core = np.array([p.start.x for p in used]), np.array([p.start.core for p in used])
+    low, longest, least, most = (np.array([p[name] for p in used]) for name in ("low", "wide", "least", "most"))
+    home = [p.cell for p in used]
+    surroundings = Cells(None, grouped.pivots[home], grouped.radii[home], least, most)
+    numbers = spark.createDataFrame([(p.first, k) for k, p in enumerate(used)], f"first {key_type}, piece bigint")
+    trees = pieces.join(F.broadcast(numbers), "first").selectExpr("piece as cell", "id", "x", "core", "wide")
+
+    # The first points are connected by a spanning tree; then each of its edges gives way to the best one between the two pieces.
     direct = np.maximum(distances(x, x), np.maximum(core[:, None], core[None]))
-    widest, edges = _widest_steps(np.maximum(direct, np.maximum(inner[:, None], inner[None])))
-    low = np.array([standing[c].low for c in used])
-    pivots, radii = grouped.pivots[used], grouped.radii[used]
-    nearest = np.maximum(distances(pivots, pivots) - (radii[:, None] + radii[None]) * (1 + 1e-9), np.maximum(low[:, None], low[None]))
-    first, second = np.nonzero(np.triu(nearest < widest, 1))
+    _, edges = _widest_steps(direct)
+    edge_schema = f"home bigint, to bigint, a {key_type}, b {key_type}, length double, through double"
+    if edges:
+        links = [(used[a].first, used[b].first, float(direct[a, b])) for a, b in edges]
+        pairs = pairs.union(spark.createDataFrame(links, f"a {key_type}, b {key_type}, length double"))
+        beside = spark.createDataFrame(edges, "home bigint, cell bigint")
+        visits = trees.withColumnRenamed("cell", "home").join(F.broadcast(beside), "home").selectExpr(
+            "home", "cell", "id", "x", "core", "wide", "double('inf') as bound")
+        ways = look_into(visits, trees, _ways_in, edge_schema).join(trees.selectExpr("id as a", "wide"), "a")
+        ways = ways.withColumn("through", F.greatest("through", "wide")).groupBy("home", "to").agg(
+            F.min_by(F.struct("a", "b", "length", "through"), "through").alias("way")).select("home", "to", "way.*").collect()
+        pairs = pairs.union(spark.createDataFrame([(w.a, w.b, w.length) for w in ways], f"a {key_type}, b {key_type}, length double"))
+        for w in ways:
+            direct[w.home, w.to] = direct[w.to, w.home] = min(direct[w.home, w.to], w.through)
+    widest, _ = _widest_steps(direct)
 
-    spark = points.sparkSession
-    links = [(used[a], standing[used[a]].p.id, standing[used[b]].p.id, float(direct[a, b])) for a, b in edges]
-    pairs = within.union(spark.createDataFrame(links, schema))
-    if len(first):
-        near = pd.DataFrame({"pair": np.tile(np.arange(len(first)), 2), "cell": np.array(used)[np.concatenate([first, second])]})
-        both = points.join(F.broadcast(spark.createDataFrame(near)), "cell")  # fewer rows than pairs of cells
-        pairs = pairs.union(both.groupBy("pair").applyInPandas(lambda rows: _edges(rows, True), schema))
-    return pairs.select("a", "b", "length")
+    def look_around(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 2000):
+                part = batch.iloc[at:at + 2000]
+                home, core, wide = (part[name].to_numpy() for name in ("cell", "core", "wide"))
+                bound = np.maximum(wide[:, None], widest[home])
+                row, cell, near = surroundings.within_reach(np.stack(part["x"]), home, bound)
+                near, bound = np.maximum(near, np.maximum(core[row], low[cell])), bound[row, cell]
+                found = part.iloc[row].rename(columns={"cell": "home"}).assign(
+                    cell=cell, bound=bound, alone=near < np.minimum(wide[row], longest[cell]))
+                yield found[near < bound]
+
+    visits = reliable(trees.select("cell", "id", "x", "core", "wide").mapInPandas(
+        look_around, f"home bigint, cell bigint, id {key_type}, x array<double>, core double, wide double, bound double, alone boolean"))
+    alone = visits.filter("alone").withColumns({"one": F.least("home", "cell"), "other": F.greatest("home", "cell")})
+    both = alone.groupBy("one", "other").agg(F.countDistinct("home").alias("n")).filter("n = 2").drop("n")
+    across = spread(alone.join(both, ["one", "other"]), "one", "other").groupBy("one", "other").applyInPandas(_across, f"a {key_type}, b {key_type}, length double")
+    return pairs.union(look_into(visits, trees, _ways_in, edge_schema).select("a", "b", "length")).union(across)
 
 
 @dataclass

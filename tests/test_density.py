@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from quarry.operators import cells as ce
-from quarry.operators.density import hdbscan
+from quarry.operators.density import hdbscan, joining_pairs
 
 
 def parts(near, members):
@@ -89,3 +89,34 @@ def test_few_points_are_noise(spark):
     table = spark.createDataFrame([(1, [0.0]), (2, [0.0]), (3, [1.0])], "user_id bigint, x array<double>")
     assert {(r.cluster, r.probability) for r in hdbscan(table, "user_id", "x", 5).collect()} == {(-1, 0.0)}
     assert hdbscan(table.limit(0), "user_id", "x", 5).isEmpty()
+
+
+def test_few_pairs_join_all_points(spark):
+    rng = np.random.default_rng(8)
+    # made-up points: three numbers, some far out, and one of nine categories as indicators
+    kind = np.eye(9)[rng.integers(0, 9, 1200)] * (rng.random(1200) < .9)[:, None]
+    x = np.hstack([rng.standard_t(3, (1200, 3)), kind])
+    far = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    core = np.sort(far, axis=1)[:, 5]
+    table = spark.createDataFrame([(k, row.tolist()) for k, row in enumerate(x)], "user_id bigint, x array<double>")
+    grouped = ce.cells(table, "user_id", "x", 20)
+    cores = spark.createDataFrame([(k, float(c)) for k, c in enumerate(core)], "id bigint, core double")
+    pairs = joining_pairs(grouped, grouped.points.join(cores, "id").localCheckpoint()).toPandas()
+    assert len(pairs) < 5 * len(x)
+
+    def joins(a, b, length):
+        """Lengths at which groups join, ascending."""
+        top, found = list(range(len(x))), []
+        for k in np.argsort(length, kind="stable"):
+            ends = [int(a[k]), int(b[k])]
+            for side in (0, 1):
+                while top[ends[side]] != ends[side]:
+                    top[ends[side]] = ends[side] = top[top[ends[side]]]
+            if ends[0] != ends[1]:
+                top[ends[0]] = ends[1]
+                found.append(length[k])
+        return found
+
+    a, b = np.triu_indices(len(x), 1)
+    want = joins(a, b, np.maximum(far, np.maximum(core[:, None], core[None]))[a, b])
+    assert np.allclose(joins(*(pairs[c].to_numpy() for c in ("a", "b", "length"))), want)
